@@ -1,0 +1,9 @@
+WITH plays AS (
+    SELECT *, make_timestamp((ts - ts % 1000) * 1000) AS start_time
+    FROM listen_events
+    WHERE auth = 'Logged In' AND length > 0
+),
+user_plays AS (SELECT * FROM plays WHERE userId IS NOT NULL),
+latest AS (SELECT userId, max(start_time) AS max_time FROM user_plays GROUP BY userId)
+SELECT p.userId AS user_id, p.firstName AS first_name, p.lastName AS last_name, p.gender, p.level
+FROM user_plays p JOIN latest l ON p.userId = l.userId AND p.start_time = l.max_time
