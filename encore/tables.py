@@ -34,6 +34,8 @@ class TableSpec:
     sort_key: tuple[str, ...] = ()
     # The table is small enough to copy to every node (a broadcast candidate).
     replicated: bool = False
+    # Whether loads check string widths (staging tables take text as delivered).
+    check_widths: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -64,6 +66,7 @@ STAGING_EVENTS = TableSpec(
         ("ts", L), ("userAgent", S), ("userId", I),
     ),
     widths={"gender": 1, "level": 4},
+    check_widths=False,
 )
 
 STAGING_SONGS = TableSpec(
@@ -73,6 +76,7 @@ STAGING_SONGS = TableSpec(
         ("artist_longitude", D), ("artist_name", S), ("duration", D), ("num_songs", I),
         ("song_id", S), ("title", S), ("year", I),
     ),
+    check_widths=False,
 )
 
 SONGPLAYS = TableSpec(
