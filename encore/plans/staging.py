@@ -92,17 +92,24 @@ def stage_log_strict(wh: Warehouse, lines: DataFrame) -> DataFrame:
     )
 
 
-def log_line_problems(lines: DataFrame) -> DataFrame:
-    """Every bad log line with why it cannot be staged: path, line_no, reason, line."""
+def log_line_problems(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Every bad log line with why it cannot be staged: path, line_no, reason, line.
+
+    Lines are parsed once into a written table and the bad ones cut from it; filtering the
+    lazy parse instead would let Spark push the filter, and with it the parse, below the
+    repartition that spreads the work.
+    """
     parsed = parse_records(
         lines.filter(~is_blank("line")), "line", STAGING_EVENTS, keep=["path", "line_no", "line"]
-    )
-    return parsed.filter(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line")
+    ).select("path", "line_no", "reason", "line")
+    written = _materialise(wh, "log_line_problems", parsed)
+    return written.filter(F.col("reason").isNotNull())
 
 
-def song_file_problems(files: DataFrame) -> DataFrame:
+def song_file_problems(wh: Warehouse, files: DataFrame) -> DataFrame:
     """Every catalog file that cannot be staged, with the reason."""
-    return bad_rows(parse_song_files(files), ["path"])
+    written = _materialise(wh, "song_file_problems", parse_song_files(files).select("path", "reason"))
+    return written.filter(F.col("reason").isNotNull())
 
 
 def file_ingest_stats(lines: DataFrame) -> DataFrame:
@@ -193,11 +200,13 @@ def run_stage_song_prefix(
 
 
 def run_validate_log_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return log_line_problems(_lines(spark, source_dir))
+    wh = Warehouse(spark, job_dir(spark, "validate_log_files", source_dir))
+    return log_line_problems(wh, _lines(spark, source_dir))
 
 
 def run_validate_song_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    return song_file_problems(_files(spark, source_dir))
+    wh = Warehouse(spark, job_dir(spark, "validate_song_files", source_dir))
+    return song_file_problems(wh, _files(spark, source_dir))
 
 
 def run_file_ingest_stats(spark: SparkSession, source_dir: str) -> DataFrame:

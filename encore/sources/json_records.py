@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.session import spread
 from encore.tables import TableSpec
 
 # A JSON string no delivered record contains; it marks the end of the parsed text.
@@ -61,19 +62,23 @@ def parse_records(df: DataFrame, text_col: str, spec: TableSpec, keep: list[str]
     """Parse ``text_col`` of every row into the columns of ``spec``.
 
     Returns ``keep`` columns, the spec's columns and ``reason``: NULL for a good record, else
-    why it cannot be staged (its values are then NULL).
+    why it cannot be staged (its values are then NULL). Each text is parsed once and each
+    key looked up once.
     """
-    text = F.col(text_col)
     v = F.col("_v")
-    parsed = df.select(*keep, text.alias("_text"), _wrapped(text).alias("_v"))
-    whole = _is_whole_object(F.col("_text"), v)
+    parsed = spread(df).select(*keep, F.col(text_col).alias("_text"), _wrapped(F.col(text_col)).alias("_v"))
+    raw = parsed.select(
+        *keep,
+        _is_whole_object(F.col("_text"), v).alias("_whole"),
+        *[_field(v, f.name).alias(f"_raw_{f.name}") for f in spec.schema.fields],
+    )
     values, reasons = [], []
     for field in spec.schema.fields:
-        value, bad = _typed(_field(v, field.name), field.dataType)
-        values.append((field.name, value))
+        value, bad = _typed(F.col(f"_raw_{field.name}"), field.dataType)
+        values.append(value.alias(field.name))
         reasons.append(F.when(bad, F.lit(f"bad value for {field.name}")))
-    reason = F.when(~whole, F.lit(REASON_NOT_OBJECT)).otherwise(F.coalesce(*reasons))
-    out = parsed.select(*keep, *[val.alias(name) for name, val in values], reason.alias("reason"))
+    reason = F.when(~F.col("_whole"), F.lit(REASON_NOT_OBJECT)).otherwise(F.coalesce(*reasons))
+    out = raw.select(*keep, *values, reason.alias("reason"))
     good = F.col("reason").isNull()
     return out.select(
         *keep,
