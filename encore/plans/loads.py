@@ -17,7 +17,7 @@ from encore.plans.star import build_star, log_and_catalog, users_dim
 from encore.plans.quality import split_valid
 from encore.session import job_dir, read_table
 from encore.tables import SONGPLAYS, STAGING_EVENTS, STAR, USERS
-from encore.warehouse import Warehouse
+from encore.warehouse import Warehouse, write_sorted
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +26,14 @@ USERS_CUTOFF_MS = 1_608_508_800_000
 
 
 def users_old_and_batch(
-    events: DataFrame, cutoff_ms: int = USERS_CUTOFF_MS
+    events: DataFrame, cutoff_ms: int = USERS_CUTOFF_MS, batch_from_ms: int | None = None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(old, batch, rejected): one-row-per-user dimensions of plays before and from
-    ``cutoff_ms``, valid rows only, and the rows left out with their problem."""
+    """(old, batch, rejected): one-row-per-user dimensions of plays before ``cutoff_ms``
+    and of plays from ``batch_from_ms`` (default: the cut-off) on, valid rows only, and the
+    rows left out with their problem."""
+    start = cutoff_ms if batch_from_ms is None else batch_from_ms
     old_valid, old_bad = split_valid(users_dim(events.filter(F.col("ts") < cutoff_ms), "one"), USERS)
-    new_valid, new_bad = split_valid(users_dim(events.filter(F.col("ts") >= cutoff_ms), "one"), USERS)
+    new_valid, new_bad = split_valid(users_dim(events.filter(F.col("ts") >= start), "one"), USERS)
     rejected = old_bad.withColumn("part", F.lit("old")).unionByName(
         new_bad.withColumn("part", F.lit("batch"))
     )
@@ -39,10 +41,11 @@ def users_old_and_batch(
 
 
 def load_users_in_mode(
-    wh: Warehouse, events: DataFrame, mode: str, cutoff_ms: int = USERS_CUTOFF_MS
+    wh: Warehouse, events: DataFrame, mode: str, cutoff_ms: int = USERS_CUTOFF_MS,
+    batch_from_ms: int | None = None,
 ) -> DataFrame:
     """Fill ``users`` with the old rows, then load the batch in ``mode``; return the table."""
-    old, batch, rejected = users_old_and_batch(events, cutoff_ms)
+    old, batch, rejected = users_old_and_batch(events, cutoff_ms, batch_from_ms)
     left_out = wh.write_table("users_rejected", rejected)
     log.info("users rows left out of the load: %d", left_out.count())
     wh.load_or_raise(USERS, old, "replace")
@@ -91,8 +94,6 @@ def run_write_sorted_songplays(spark: SparkSession, source_dir: str) -> DataFram
     events, catalog = log_and_catalog(spark, source_dir)
     wh = Warehouse(spark, job_dir(spark, "write_sorted_songplays", source_dir))
     fact = build_star(events, catalog, versions="longest").songplays
-    from encore.warehouse import write_sorted
-
     write_sorted(fact, SONGPLAYS).write.mode("overwrite").parquet(wh.path("songplays"))
     return file_ranges(wh.read(SONGPLAYS), "start_time").select(
         "file_name", "rows",
