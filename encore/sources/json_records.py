@@ -38,6 +38,13 @@ def _field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def _path_field(v: Column, json_path: str) -> Column:
+    """The value at a JSONPath (``$['a']['b'][1]``, ``$.a``) of the record."""
+    if not json_path.startswith("$"):
+        raise ValueError(f"a JSONPath starts with '$': {json_path!r}")
+    return F.try_variant_get(v, "$[0]" + json_path[1:], "string")
+
+
 def _is_whole_object(text: Column, v: Column) -> Column:
     whole = (
         v.isNotNull()
@@ -58,19 +65,36 @@ def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value.cast(dtype), bad
 
 
-def parse_records(df: DataFrame, text_col: str, spec: TableSpec, keep: list[str]) -> DataFrame:
+def parse_records(
+    df: DataFrame,
+    text_col: str,
+    spec: TableSpec,
+    keep: list[str],
+    paths: list[str] | None = None,
+) -> DataFrame:
     """Parse ``text_col`` of every row into the columns of ``spec``.
 
+    Column *c* takes the top-level key *c*, or, when ``paths`` is given (the JSONPaths form
+    of a load), column *i* takes the value at ``paths[i]``; a path count that differs from
+    the column count is an error before anything is read.
+
     Returns ``keep`` columns, the spec's columns and ``reason``: NULL for a good record, else
     why it cannot be staged (its values are then NULL). Each text is parsed once and each
     key looked up once.
     """
+    if paths is not None and len(paths) != len(spec.schema.fields):
+        raise ValueError(
+            f"{len(paths)} JSONPaths for {len(spec.schema.fields)} columns of {spec.name}"
+        )
     v = F.col("_v")
     parsed = spread(df).select(*keep, F.col(text_col).alias("_text"), _wrapped(F.col(text_col)).alias("_v"))
     raw = parsed.select(
         *keep,
         _is_whole_object(F.col("_text"), v).alias("_whole"),
-        *[_field(v, f.name).alias(f"_raw_{f.name}") for f in spec.schema.fields],
+        *[
+            (_field(v, f.name) if paths is None else _path_field(v, paths[i])).alias(f"_raw_{f.name}")
+            for i, f in enumerate(spec.schema.fields)
+        ],
     )
     values, reasons = [], []
     for field in spec.schema.fields:
@@ -90,3 +114,14 @@ def parse_records(df: DataFrame, text_col: str, spec: TableSpec, keep: list[str]
 def is_blank(text_col: str) -> Column:
     """Empty or white-space-only text."""
     return F.col(text_col).rlike(r"^\s*$")
+
+
+def read_jsonpaths(text: str) -> list[str]:
+    """The paths of a JSONPaths document: ``{"jsonpaths": ["$['artist']", ...]}``."""
+    import json
+
+    doc = json.loads(text)
+    paths = doc.get("jsonpaths") if isinstance(doc, dict) else None
+    if not isinstance(paths, list) or not all(isinstance(p, str) for p in paths):
+        raise ValueError("a JSONPaths document is an object with a list of path strings")
+    return paths

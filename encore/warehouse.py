@@ -57,6 +57,27 @@ class LoadResult:
             raise LoadRejected(self.table, self.violations)
 
 
+def insert_columns(df: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
+    """Align ``df`` to the table by position, as ``INSERT INTO t [(cols)] query`` does.
+
+    The query's columns fill ``columns`` (default: all of the table's) in order, whatever
+    their names; table columns not listed are NULL. Values are cast to the table's types.
+    """
+    targets = list(columns or spec.columns)
+    if len(targets) != len(df.columns):
+        raise ValueError(f"{len(df.columns)} values for {len(targets)} columns of {spec.name}")
+    unknown = [c for c in targets if c not in spec.columns]
+    if unknown:
+        raise ValueError(f"{spec.name} has no columns {unknown}")
+    renamed = df.toDF(*targets)
+    return renamed.select(
+        *[
+            (F.col(f.name) if f.name in targets else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in spec.schema
+        ]
+    )
+
+
 def write_sorted(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Lay rows out by the table's sort key: range-partitioned and sorted within each
     partition, so every written file covers its own key range."""
@@ -112,6 +133,12 @@ class Warehouse:
         for spec in specs:
             self.spark.catalog.dropTempView(spec.name)
 
+    def clear(self, spec: TableSpec) -> None:
+        """Remove every row of the table and keep its schema."""
+        self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(
+            self.path(spec.name)
+        )
+
     def write_table(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
         """Write a side table (quarantine, report) and return it read back."""
         df.write.mode(mode).parquet(self.path(name))

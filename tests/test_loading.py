@@ -177,3 +177,18 @@ def test_negative_epoch_truncates_toward_zero(spark):
 
     row = spark.createDataFrame([(-1500,)], "ts long").select(epoch_ms_to_second("ts").alias("t")).first()
     assert row.t == datetime(1969, 12, 31, 23, 59, 59)
+
+
+def test_insert_by_position_and_clear(spark, scratch):
+    from encore.tables import SONGPLAYS
+    from encore.warehouse import insert_columns
+
+    df = spark.createDataFrame([(7, 3)], "sessionId int, itemInSession int")
+    row = insert_columns(df, SONGPLAYS, ["session_id", "songplay_id"]).first()
+    assert (row.session_id, row.songplay_id, row.user_id) == (7, 3, None)
+    with pytest.raises(ValueError):
+        insert_columns(df, SONGPLAYS, ["session_id"])
+    wh = Warehouse(spark, scratch)
+    wh.load(KV, spark.createDataFrame([(1, "a")], KV.schema), "replace")
+    wh.clear(KV)
+    assert wh.read(KV).count() == 0 and wh.read(KV).columns == ["k", "v"]

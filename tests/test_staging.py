@@ -190,3 +190,19 @@ def test_strict_load_keeps_old_rows(spark, scratch):
     second = staging.stage_log_strict(wh, bad).first()
     assert (second.lines, second.bad_lines, second.staged_rows, second.loaded) == (2, 1, 0, False)
     assert [r.userId for r in wh.read(STAGING_EVENTS).collect()] == [1]
+
+
+def test_jsonpaths_fill_columns_by_position(spark):
+    from encore.sources.json_records import parse_records, read_jsonpaths
+    from encore.tables import LOG_LINES_SCHEMA, TableSpec
+    from pyspark.sql import types as T
+
+    spec = TableSpec(name="t", schema=T.StructType([T.StructField("x", T.IntegerType()),
+                                                    T.StructField("y", T.StringType())]))
+    # Made-up record for the test.
+    df = spark.createDataFrame([("f", 1, '{"a": {"b": [5, 6]}, "c": "q"}')], LOG_LINES_SCHEMA)
+    paths = read_jsonpaths('{"jsonpaths": ["$[\'a\'][\'b\'][1]", "$.c"]}')
+    row = parse_records(df, "line", spec, keep=[], paths=paths).first()
+    assert (row.x, row.y, row.reason) == (6, "q", None)
+    with pytest.raises(ValueError):
+        parse_records(df, "line", spec, keep=[], paths=paths[:1])
