@@ -41,14 +41,15 @@ def test_previous_in_order_matches_a_scan(spark, rows, width):
         "b", F.floor(F.col("t") / F.lit(width))
     )
     got = sorted(
-        (r.k, r.t, r.v, r.prev_v) for r in previous_in_order(df, ["k"], ["t", "v"], "b", ["v"]).collect()
+        ((r.k, r.t, r.v, r.prev_v) for r in previous_in_order(df, ["k"], ["t", "v"], "b", ["v"]).collect()),
+        key=repr,
     )
     want = []
     for key in {k for k, _, _ in rows}:
         seq = sorted((t, v) for k, t, v in rows if k == key)
         for i, (t, v) in enumerate(seq):
             want.append((key, t, v, seq[i - 1][1] if i else None))
-    assert got == sorted(want)
+    assert got == sorted(want, key=repr)
 
 
 @SETTINGS
