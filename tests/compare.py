@@ -18,12 +18,16 @@ def sql_text(name: str) -> str:
 
 
 def duckdb_rows(name: str, source_dir: str) -> list[tuple]:
+    return duckdb_sql_rows(sql_text(name), source_dir)
+
+
+def duckdb_sql_rows(sql: str, source_dir: str) -> list[tuple]:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return [tuple(r) for r in con.execute(sql_text(name)).fetchall()]
+    return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
 def _coarse(v):
