@@ -78,37 +78,38 @@ def parse_records(
     of a load), column *i* takes the value at ``paths[i]``; a path count that differs from
     the column count is an error before anything is read.
 
-    Returns ``keep`` columns, the spec's columns and ``reason``: NULL for a good record, else
-    why it cannot be staged (its values are then NULL). Each text is parsed once and each
-    key looked up once.
+    Returns ``keep`` columns, the spec's columns and ``reason``: NULL for a good record,
+    else why it cannot be staged (the values of a bad record mean nothing).
+
+    The parse is one expression: each stage binds its result to a lambda variable (a
+    ``transform`` over a one-element array), so the text is parsed and each key looked up
+    once per evaluation, even where Spark copies the expression into a pushed-down filter.
     """
     if paths is not None and len(paths) != len(spec.schema.fields):
         raise ValueError(
             f"{len(paths)} JSONPaths for {len(spec.schema.fields)} columns of {spec.name}"
         )
-    v = F.col("_v")
-    parsed = spread(df).select(*keep, F.col(text_col).alias("_text"), _wrapped(F.col(text_col)).alias("_v"))
-    raw = parsed.select(
-        *keep,
-        _is_whole_object(F.col("_text"), v).alias("_whole"),
-        *[
-            (_field(v, f.name) if paths is None else _path_field(v, paths[i])).alias(f"_raw_{f.name}")
-            for i, f in enumerate(spec.schema.fields)
-        ],
-    )
-    values, reasons = [], []
-    for field in spec.schema.fields:
-        value, bad = _typed(F.col(f"_raw_{field.name}"), field.dataType)
-        values.append(value.alias(field.name))
-        reasons.append(F.when(bad, F.lit(f"bad value for {field.name}")))
-    reason = F.when(~F.col("_whole"), F.lit(REASON_NOT_OBJECT)).otherwise(F.coalesce(*reasons))
-    out = raw.select(*keep, *values, reason.alias("reason"))
-    good = F.col("reason").isNull()
-    return out.select(
-        *keep,
-        *[F.when(good, F.col(f.name)).cast(f.dataType).alias(f.name) for f in spec.schema.fields],
-        "reason",
-    )
+    fields = spec.schema.fields
+    text = F.col(text_col)
+
+    def extract(v: Column) -> Column:
+        raw = [
+            (_field(v, f.name) if paths is None else _path_field(v, paths[i])).alias(f"r{i}")
+            for i, f in enumerate(fields)
+        ]
+        return F.struct(_is_whole_object(text, v).alias("whole"), *raw)
+
+    def convert(r: Column) -> Column:
+        values, reasons = [], []
+        for i, f in enumerate(fields):
+            value, bad = _typed(r[f"r{i}"], f.dataType)
+            values.append(value.alias(f.name))
+            reasons.append(F.when(bad, F.lit(f"bad value for {f.name}")))
+        reason = F.when(~r["whole"], F.lit(REASON_NOT_OBJECT)).otherwise(F.coalesce(*reasons))
+        return F.struct(*values, reason.alias("reason"))
+
+    record = F.transform(F.transform(F.array(_wrapped(text)), extract), convert)[0]
+    return spread(df).select(*keep, record.alias("_record")).select(*keep, "_record.*")
 
 
 def is_blank(text_col: str) -> Column:
