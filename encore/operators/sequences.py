@@ -29,17 +29,19 @@ def previous_in_order(
     ``order`` should include every column whose value matters.
     """
     w = Window.partitionBy(*keys, bucket).orderBy(*order)
-    inner = df.withColumn("_rn", F.row_number().over(w))
-    for c in cols:
-        inner = inner.withColumn(f"_lag_{c}", F.lag(c).over(w))
-
+    inner = df.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in cols],
+    )
     # The last row of each bucket: greatest in ``order``; fields are named by position since
-    # ``cols`` may repeat columns of ``order``.
+    # ``cols`` may repeat columns of ``order``. Aggregated from the windowed rows, which are
+    # already partitioned by (keys, bucket), so the data is shuffled once.
     last_row = F.struct(
         *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
         *[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)],
     )
-    last = df.groupBy(*keys, bucket).agg(F.max(last_row).alias("_last"))
+    last = inner.groupBy(*keys, bucket).agg(F.max(last_row).alias("_last"))
     by_bucket = Window.partitionBy(*keys).orderBy(bucket)
     boundary = last.select(*keys, bucket, F.lag("_last").over(by_bucket).alias("_before"))
 
@@ -99,14 +101,44 @@ def gap_runs(
     ``gap`` (in units of ``time_col``, an integer column). Rows get their run number in
     ``name``, counted from 1 per key.
 
-    ``bucket_width`` (same units) sets the bucket size; any positive width gives the same
-    result, and smaller widths spread a hot key over more tasks.
+    One shuffle of the rows, by (key, bucket of ``bucket_width``): inside a bucket a window
+    finds the runs that start there; a per-bucket summary (first and last time, runs started
+    after the first row) decides whether the bucket's first row starts a run and how many
+    runs precede the bucket. Any positive width gives the same result; smaller widths spread
+    a hot key over more tasks.
     """
-    bucketed = df.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_width)))
-    with_prev = previous_in_order(bucketed, [key], [time_col], "_bucket", [time_col], "_p_")
-    starts = F.col(f"_p_{time_col}").isNull() | (
-        F.col(time_col) - F.col(f"_p_{time_col}") > F.lit(gap)
+    t = F.col(time_col)
+    bucketed = df.withColumn("_bucket", F.floor(t / F.lit(bucket_width)))
+    w = Window.partitionBy(key, "_bucket").orderBy(time_col)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag(time_col).over(w)
+    inner_start = F.when(prev.isNotNull() & (t - prev > F.lit(gap)), F.lit(1)).otherwise(F.lit(0))
+    inner = bucketed.withColumn("_start", inner_start).withColumn(
+        "_inner_run", F.sum("_start").over(running)
+    )
+    buckets = inner.groupBy(key, "_bucket").agg(
+        F.min(time_col).alias("_first"),
+        F.max(time_col).alias("_last"),
+        F.sum("_start").alias("_inner_starts"),
     )
-    return running_count(with_prev, [key], [time_col], "_bucket", starts, name).drop(
-        "_bucket", f"_p_{time_col}"
+    by_bucket = Window.partitionBy(key).orderBy("_bucket")
+    prev_last = F.lag("_last").over(by_bucket)
+    first_starts = F.when(
+        prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap)), F.lit(1)
+    ).otherwise(F.lit(0))
+    summary = buckets.withColumn("_first_starts", first_starts).withColumn(
+        "_starts", F.col("_first_starts") + F.col("_inner_starts")
+    ).select(
+        key,
+        "_bucket",
+        "_first_starts",
+        (F.sum("_starts").over(by_bucket) - F.col("_starts")).alias("_offset"),
+    )
+    return (
+        inner.join(summary, [key, "_bucket"], "left")
+        .withColumn(
+            name,
+            (F.col("_offset") + F.col("_first_starts") + F.col("_inner_run")).cast("long"),
+        )
+        .drop("_bucket", "_start", "_inner_run", "_first_starts", "_offset")
     )
