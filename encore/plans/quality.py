@@ -28,32 +28,45 @@ def _unpivot(df: DataFrame, ids: list[str], names: list[str], var: str, val: str
     return df.unpivot(ids, names, var, val)
 
 
-def column_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows ``(table_name, column_name, problem, rows)`` for every column and problem that
-    occurs: ``'null'`` in a NOT NULL column, ``'too_wide'`` for text longer than the
-    column's width in UTF-8 bytes. No violations gives no rows."""
-    aggs, labels = [], []
-    for c in spec.not_null:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{len(labels)}"))
-        labels.append((c, "null"))
+def _violation_counts(spec: TableSpec) -> list[tuple[str, str, F.Column]]:
+    counts = [(c, "null", F.count_if(F.col(c).isNull())) for c in spec.not_null]
     if spec.check_widths:
         for c in spec.columns:
             width = spec.width(c)
             if width is not None:
-                aggs.append(F.count_if(F.octet_length(c) > F.lit(width)).alias(f"n{len(labels)}"))
-                labels.append((c, "too_wide"))
-    if not aggs:
+                counts.append((c, "too_wide", F.count_if(F.octet_length(c) > F.lit(width))))
+    return counts
+
+
+def validate(df: DataFrame, spec: TableSpec) -> tuple[int, list[tuple[str, str, int]]]:
+    """(rows, violations) of a batch in one aggregation pass: every (column, problem, rows)
+    with rows > 0. Only one row of counts comes back to the driver."""
+    counts = _violation_counts(spec)
+    row = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[expr.alias(f"n{i}") for i, (_, _, expr) in enumerate(counts)],
+    ).first()
+    found = [(c, p, row[f"n{i}"]) for i, (c, p, _) in enumerate(counts) if row[f"n{i}"]]
+    return row["rows"], found
+
+
+def column_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows ``(table_name, column_name, problem, rows)`` for every column and problem that
+    occurs: ``'null'`` in a NOT NULL column, ``'too_wide'`` for text longer than the
+    column's width in UTF-8 bytes. No violations gives no rows. One aggregation pass."""
+    counts = _violation_counts(spec)
+    if not counts:
         return df.sparkSession.createDataFrame(
             [], "table_name string, column_name string, problem string, rows bigint"
         )
-    counts = df.agg(*aggs)
-    stacked = counts.select(
+    totals = df.agg(*[expr.alias(f"n{i}") for i, (_, _, expr) in enumerate(counts)])
+    stacked = totals.select(
         F.explode(
             F.array(
                 *[
                     F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("problem"),
                              F.col(f"n{i}").cast("long").alias("rows"))
-                    for i, (c, p) in enumerate(labels)
+                    for i, (c, p, _) in enumerate(counts)
                 ]
             )
         ).alias("v")

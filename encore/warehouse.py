@@ -25,10 +25,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.plans.quality import column_violations
+from encore.plans.quality import validate
 from encore.tables import ALL_TABLES, TableSpec
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,8 @@ MODES = ("replace", "replace_if_nonempty", "append", "upsert")
 
 
 class LoadRejected(ValueError):
-    def __init__(self, table: str, violations: list[Row]):
-        detail = ", ".join(f"{v.column_name} {v.problem} x{v.rows}" for v in violations)
+    def __init__(self, table: str, violations: list[tuple[str, str, int]]):
+        detail = ", ".join(f"{c} {p} x{n}" for c, p, n in violations)
         super().__init__(f"load of {table} rejected: {detail}")
         self.table = table
         self.violations = violations
@@ -50,7 +50,8 @@ class LoadResult:
     mode: str
     loaded: bool
     batch_rows: int
-    violations: list[Row] = field(default_factory=list)
+    # (column, problem, rows) for every constraint the batch breaks.
+    violations: list[tuple[str, str, int]] = field(default_factory=list)
 
     def raise_if_rejected(self) -> None:
         if self.violations:
@@ -164,8 +165,7 @@ class Warehouse:
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
         staged = self._stage_batch(spec, batch)
-        violations = column_violations(staged, spec).collect()
-        rows = staged.count()
+        rows, violations = validate(staged, spec)
         if violations:
             log.warning("load of %s rejected: %s", spec.name, violations)
             return LoadResult(spec.name, mode, False, rows, violations)
