@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from encore.functions import calendar_parts, epoch_ms_to_second, is_play
 from encore.operators.keys import dense_keys
 from encore.operators.latest import latest_one, latest_ties
-from encore.session import read_table
+from encore.session import job_dir, read_table
+from encore.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from encore.warehouse import Warehouse
 
 PLAY_COLUMNS = [
     "session_id", "item_in_session", "start_time", "user_id", "artist", "song", "length",
@@ -254,12 +256,23 @@ def run_play_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return play_events(read_table(spark, source_dir, "listen_events"))
 
 
+def load_and_return(spark: SparkSession, job: str, source_dir: str, spec, rows: DataFrame) -> DataFrame:
+    """Replace the job's ``spec`` table with ``rows`` (validated first: NULLs in NOT NULL
+    columns or over-wide text reject the load and keep the old rows) and return the rows as
+    built, read back from the written batch."""
+    wh = Warehouse(spark, job_dir(spark, job, source_dir))
+    wh.load(spec, rows, "replace")
+    return wh.read_path(f"_batches/{spec.name}")
+
+
 def run_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return time_dim(read_table(spark, source_dir, "listen_events"))
+    rows = time_dim(read_table(spark, source_dir, "listen_events"))
+    return load_and_return(spark, "dim_time", source_dir, TIME, rows)
 
 
 def run_dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return users_dim(read_table(spark, source_dir, "listen_events"), ties="all")
+    rows = users_dim(read_table(spark, source_dir, "listen_events"), ties="all")
+    return load_and_return(spark, "dim_users", source_dir, USERS, rows)
 
 
 def run_dim_users_one(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,12 +281,13 @@ def run_dim_users_one(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_dim_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     events, catalog = log_and_catalog(spark, source_dir)
-    return artists_dim(events, catalog)
+    return load_and_return(spark, "dim_artists", source_dir, ARTISTS, artists_dim(events, catalog))
 
 
 def run_dim_songs(spark: SparkSession, source_dir: str) -> DataFrame:
     events, catalog = log_and_catalog(spark, source_dir)
-    return songs_dim(events, catalog, artists_dim(events, catalog), "all")
+    rows = songs_dim(events, catalog, artists_dim(events, catalog), "all")
+    return load_and_return(spark, "dim_songs", source_dir, SONGS, rows)
 
 
 def run_dim_songs_longest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -283,7 +297,8 @@ def run_dim_songs_longest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_fact_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
     events, catalog = log_and_catalog(spark, source_dir)
-    return build_star(events, catalog).songplays
+    rows = build_star(events, catalog).songplays
+    return load_and_return(spark, "fact_songplays", source_dir, SONGPLAYS, rows)
 
 
 def run_fact_songplays_longest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore import __version__
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -34,7 +36,9 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     Runs over the same source reuse the folder (so reruns and restarts find their state);
     different sources never share one.
     """
-    parts = [shared_dir(spark), "encore", job]
+    # The version keeps state written by an older release (stream checkpoints, say) from
+    # being resumed by code that reads it differently.
+    parts = [shared_dir(spark), f"encore-{__version__}", job]
     if source is not None:
         parts.append(hashlib.sha1(source.encode("utf-8")).hexdigest()[:12])
     return "/".join(parts)
