@@ -11,7 +11,7 @@ Spark would silently skip nested files. Pointing the reader at a deeper folder l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -28,14 +28,35 @@ def _whole_files(spark: SparkSession, folder: str, glob: str | None) -> DataFram
 def read_log_lines(spark: SparkSession, folder: str, glob: str | None = "*.json") -> DataFrame:
     """One row per line of every log file below ``folder``: path, 1-based line_no, line.
 
-    A delivery file is read whole and split into lines in one task; files are the
-    producer's bounded chunks, and the split keeps exact line numbers for quarantine reports.
-    A final line ending does not make an extra empty line.
+    Files are read line by line in splits, so a large delivery spreads over many tasks.
+    Exact line numbers come from the splits: the lines of one split are consecutive within
+    its partition, so a line's position in its split is its row id minus the split's first
+    row id, and the lines before the split are the sum of the earlier splits' counts (a
+    small table, one row per split). A final line ending does not make an extra empty line.
     """
-    files = _whole_files(spark, folder, glob)
-    lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n")
-    return files.select("path", F.posexplode(lines).alias("pos", "line")).select(
-        "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    lines = reader.text(folder).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    splits = lines.groupBy("path", "_split").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")
+    )
+    earlier = Window.partitionBy("path").orderBy("_split")
+    offsets = splits.select(
+        "path",
+        "_split",
+        "_first",
+        (F.sum("_lines").over(earlier) - F.col("_lines")).alias("_before"),
+    )
+    return lines.join(offsets, ["path", "_split"]).select(
+        "path",
+        (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),
+        "line",
     )
 
 

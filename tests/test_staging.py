@@ -206,3 +206,26 @@ def test_jsonpaths_fill_columns_by_position(spark):
     assert (row.x, row.y, row.reason) == (6, "q", None)
     with pytest.raises(ValueError):
         parse_records(df, "line", spec, keep=[], paths=paths[:1])
+
+
+def test_log_lines_numbered_across_splits(spark, scratch):
+    """Line numbers stay exact when files are cut into many small splits."""
+    base = os.path.join(scratch, "logs", "2020", "12")
+    os.makedirs(base)
+    want = []
+    for f in range(3):
+        path = os.path.join(base, f"2020-12-0{f + 1}-events-000.json")
+        # Made-up lines for the test: some blank, some long.
+        lines = [("" if i % 17 == 0 else f'{{"n": {i}, "pad": "{"x" * (i % 50)}"}}') for i in range(400)]
+        with open(path, "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        want += [(path, i + 1, text) for i, text in enumerate(lines)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = read_log_lines(spark, os.path.join(scratch, "logs"))
+        got = sorted((r.path.replace("file:", ""), r.line_no, r.line) for r in df.collect())
+        assert df.rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(want)
