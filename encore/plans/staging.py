@@ -28,14 +28,21 @@ log = logging.getLogger(__name__)
 DEFAULT_SONG_PREFIX = "song_data/A/A"
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
+def parse_log_lines(lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """Non-blank log lines parsed into the staging columns, with ``path``, ``line_no`` and
-    ``reason`` (NULL for a good line)."""
+    ``reason`` (NULL for a good line). ``paths``: a JSONPaths list, one path per column in
+    column order, instead of matching keys to column names."""
     return parse_records(
-        lines.filter(~is_blank("line")), "line", STAGING_EVENTS, keep=["path", "line_no"]
+        lines.filter(~is_blank("line")), "line", STAGING_EVENTS, keep=["path", "line_no"],
+        paths=paths,
     )
 
 
+def column_jsonpaths(columns: list[str]) -> list[str]:
+    """The JSONPaths document that reads each column from the top-level key of its name."""
+    return [f"$['{c}']" for c in columns]
+
+
 def parse_song_files(files: DataFrame) -> DataFrame:
     """Catalog files parsed into the staging columns, with ``path`` and ``reason``."""
     return parse_records(files, "body", STAGING_SONGS, keep=["path"])
@@ -54,10 +61,11 @@ def _materialise(wh: Warehouse, name: str, parsed: DataFrame) -> DataFrame:
     return wh.write_table(f"_parsed/{name}", parsed)
 
 
-def stage_log(wh: Warehouse, lines: DataFrame) -> DataFrame:
+def stage_log(wh: Warehouse, lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """Replace ``staging_events`` with the good lines and ``staging_events_quarantine`` with
-    the bad ones (path, line_no, reason). Returns the staged table."""
-    parsed = _materialise(wh, "staging_events", parse_log_lines(lines))
+    the bad ones (path, line_no, reason). Returns the staged table. ``paths`` loads through
+    a JSONPaths list instead of by key names."""
+    parsed = _materialise(wh, "staging_events", parse_log_lines(lines, paths))
     wh.write_table("staging_events_quarantine", bad_rows(parsed, ["path", "line_no"]))
     wh.load_or_raise(STAGING_EVENTS, good_rows(parsed, STAGING_EVENTS.columns), "replace")
     return wh.read(STAGING_EVENTS)
@@ -182,6 +190,13 @@ def run_stage_log_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_log(wh, _lines(spark, source_dir))
 
 
+def run_stage_log_jsonpaths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the log through a JSONPaths document (path i fills column i), here the one
+    naming each column's key, which must give the same rows as loading by key names."""
+    wh = Warehouse(spark, job_dir(spark, "stage_log_jsonpaths", source_dir))
+    return stage_log(wh, _lines(spark, source_dir), column_jsonpaths(STAGING_EVENTS.columns))
+
+
 def run_stage_log_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, job_dir(spark, "stage_log_strict", source_dir))
     return stage_log_strict(wh, _lines(spark, source_dir))
