@@ -1,8 +1,10 @@
 """Approximate and sampled views of the log, for dashboards and quick exploration.
 
-The sketches are Spark's own aggregates: HyperLogLog++ for distinct counts and the
-Greenwald-Khanna summary behind ``percentile_approx`` for quantiles. Both merge map-side,
-so a day or artist holding a third of all rows costs no more than any other.
+The sketches are Spark's own aggregates: the DataSketches HLL sketch for distinct counts
+(exact while a group is small, then about 0.8% standard error at lgK = 14) and the
+Greenwald-Khanna summary behind ``percentile_approx`` for quantiles. Both merge map-side, so
+a day or artist holding a third of all rows costs no more than any other, and the distinct
+sketches of days can be merged into weeks without rereading the log.
 """
 
 from __future__ import annotations
@@ -14,24 +16,30 @@ from encore.plans.listening import plays_of
 from encore.plans.star import play_events
 from encore.session import read_table
 
-# Relative standard deviation of the distinct-count sketch: 1%, so a 5% error is 5 sigma.
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's register count: 2^14 registers give about 0.8%
+# relative standard error, so a 5% error is over 6 sigma.
+SKETCH_LG_K = 14
 # percentile_approx accuracy: rank error at most 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_listeners(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimated distinct non-NULL values of ``col`` from an HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_daily_listeners(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct listeners per day, and the day's exact plays."""
     return plays_of(events).groupBy("day").agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("listeners_est"),
+        distinct_estimate("userId", lg_k).alias("listeners_est"),
         F.count(F.lit(1)).alias("plays"),
     )
 
 
-def approx_listeners_per_artist(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_listeners_per_artist(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct listeners of every artist (NULL is its own artist), exact plays."""
     return plays_of(events).groupBy("artist").agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("listeners_est"),
+        distinct_estimate("userId", lg_k).alias("listeners_est"),
         F.count(F.lit(1)).alias("plays"),
     )
 
