@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import is_play
 from encore.operators.graph import page_rank
+from encore.operators.sequences import previous_in_order
 from encore.session import read_table
 
 
-def artist_transitions(events: DataFrame) -> DataFrame:
+# Plays per bucket of a session's positions: a very long session spreads over buckets.
+POSITION_BUCKET = 4096
+
+
+def artist_transitions(events: DataFrame, bucket: int = POSITION_BUCKET) -> DataFrame:
     """Weighted edges ``(src, dst, weight)``: within each session, plays ordered by
     itemInSession then ts; each consecutive pair whose artists are both known and differ
     adds 1 to the edge from the first artist to the second. Repeated rows count.
 
-    The window is per session, and a session belongs to one listener, so no window
-    partition grows with the log.
+    The previous play is found per (session, bucket of positions), with bucket boundaries
+    carried by a per-bucket summary, so even an endless session never lands in one task.
     """
-    plays = events.filter(is_play()).select("sessionId", "itemInSession", "ts", "artist")
-    w = Window.partitionBy("sessionId").orderBy("itemInSession", "ts")
-    pairs = plays.select(F.lag("artist").over(w).alias("src"), F.col("artist").alias("dst"))
+    plays = events.filter(is_play()).select(
+        "sessionId", "itemInSession", "ts", "artist",
+        F.floor(F.col("itemInSession") / F.lit(bucket)).alias("_bucket"),
+    )
+    with_prev = previous_in_order(
+        plays, ["sessionId"], ["itemInSession", "ts", "artist"], "_bucket", ["artist"]
+    )
+    pairs = with_prev.select(F.col("prev_artist").alias("src"), F.col("artist").alias("dst"))
     return (
         pairs.filter(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .groupBy("src", "dst")

@@ -82,3 +82,20 @@ def test_forecast_back_test(spark):
     actual = hourly.filter(F.col("day") == F.lit(target).cast("date")).agg(F.sum("plays")).first()[0]
     predicted = sum(r.forecast_plays for r in rows)
     assert abs(predicted - actual) / actual < 0.25
+
+
+def test_transitions_do_not_depend_on_the_bucket_size(spark):
+    events = spark.read.parquet(os.path.join(data_dir(), "sf0.01", "listen_events.parquet"))
+    plays = events.filter("auth = 'Logged In' AND length > 0").select("sessionId", "itemInSession", "ts", "artist")
+    want = {}
+    by_session = {}
+    for r in plays.collect():
+        by_session.setdefault(r.sessionId, []).append((r.itemInSession, r.ts, r.artist or ""))
+    for seq in by_session.values():
+        seq.sort()
+        for (_, _, a), (_, _, b) in zip(seq, seq[1:]):
+            if a and b and a != b:
+                want[(a, b)] = want.get((a, b), 0) + 1
+    for bucket in (2, 4096):
+        got = {(r.src, r.dst): r.weight for r in graphs.artist_transitions(events, bucket).collect()}
+        assert got == want
