@@ -80,3 +80,30 @@ def test_songplays_longest(spark):
     s = star.build_star(events_df(spark), catalog_df(spark), versions="longest", ties="one")
     got = sorted((r.session_id, r.songplay_id, r.song_id) for r in s.songplays.collect())
     assert got == [(10, 0, 2), (11, 0, 3), (20, 0, 4), (21, 0, 4), (21, 1, 1)]
+
+
+def test_longest_versions_give_one_fact_row_per_play(spark):
+    import os
+
+    from tests.conftest import data_dir
+
+    for scale in ("sf0.01", "odd"):
+        events = spark.read.parquet(os.path.join(data_dir(), scale, "listen_events.parquet"))
+        catalog = spark.read.parquet(os.path.join(data_dir(), scale, "song_catalog.parquet"))
+        s = star.build_star(events, catalog, versions="longest", ties="one")
+        assert s.songplays.count() == star.play_events(events).count()
+        users = s.users.groupBy("user_id").count()
+        assert users.filter("count > 1").count() == 0
+
+
+def test_star_has_no_orphans(spark):
+    import os
+
+    from encore.plans.checks import star_references
+    from tests.conftest import data_dir
+
+    events = spark.read.parquet(os.path.join(data_dir(), "sf0.01", "listen_events.parquet"))
+    catalog = spark.read.parquet(os.path.join(data_dir(), "sf0.01", "song_catalog.parquet"))
+    report = star_references(star.build_star(events, catalog)).collect()
+    assert len(report) == 5
+    assert all(r.orphan_rows == 0 for r in report)
