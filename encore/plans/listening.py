@@ -26,7 +26,6 @@ from encore.operators.sequences import gap_runs, previous_in_order
 from encore.session import read_table
 
 HOUR_MS = 3_600_000
-DAY_MS = 86_400_000
 VISIT_GAP_MS = 1_800_000
 
 

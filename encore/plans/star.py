@@ -27,12 +27,6 @@ from encore.session import job_dir, read_table
 from encore.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from encore.warehouse import Warehouse
 
-PLAY_COLUMNS = [
-    "session_id", "item_in_session", "start_time", "user_id", "artist", "song", "length",
-    "level", "location", "user_agent",
-]
-
-
 def play_rows(events: DataFrame) -> DataFrame:
     """Event-log rows that are plays, all columns kept."""
     return events.filter(is_play())
@@ -164,12 +158,6 @@ def users_dim(events: DataFrame, ties: str = "all") -> DataFrame:
     raise ValueError(f"ties must be 'all' or 'one', not {ties!r}")
 
 
-FACT_COLUMNS = [
-    "session_id", "songplay_id", "start_time", "artist_id", "song_id", "user_id", "level",
-    "location", "user_agent",
-]
-
-
 def songplays_fact(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
     """Every play with the generated artist and song ids.
 
