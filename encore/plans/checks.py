@@ -1,5 +1,5 @@
 """Quality jobs over a freshly built star: NOT NULL and width violations, duplicate keys,
-orphaned foreign keys, and the shipped check suite."""
+orphaned foreign keys, and the standard check suite."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans.quality import (
-    SHIPPED_CHECKS,
+    STANDARD_CHECKS,
     column_violations,
     duplicate_keys,
     null_counts,
@@ -94,10 +94,10 @@ def run_check_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the shipped checks on the built fact; the report ends at the first failure,
+    """Run the standard checks on the built fact; the report ends at the first failure,
     which is also raised."""
     star = _star(spark, source_dir)
-    report, failure = run_checks(spark, SHIPPED_CHECKS, {"songplays": star.songplays})
+    report, failure = run_checks(spark, STANDARD_CHECKS, {"songplays": star.songplays})
     if failure is not None:
         raise failure
     return report

@@ -168,9 +168,9 @@ class CheckFailed(ValueError):
         self.actual = actual
 
 
-# The two checks shipped with the warehouse job. As written they count non-NULL keys among
+# The two standard checks of a songplays load. As written they count non-NULL keys among
 # rows whose key is NULL, so they cannot fail; null_counts is the check that can.
-SHIPPED_CHECKS = (
+STANDARD_CHECKS = (
     Check("SELECT COUNT(session_id) FROM songplays WHERE session_id IS NULL", 0),
     Check("SELECT COUNT(songplay_id) FROM songplays WHERE songplay_id IS NULL", 0),
 )

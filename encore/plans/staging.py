@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import epoch_ms_to_second, is_play
-from encore.plans.quality import SHIPPED_CHECKS, run_checks
+from encore.plans.quality import STANDARD_CHECKS, run_checks
 from encore.plans.star import build_star
 from encore.plans.loads import load_star
 from encore.session import job_dir, read_table
@@ -168,7 +168,7 @@ def refresh_star(wh: Warehouse, lines: DataFrame, files: DataFrame) -> DataFrame
                  result.batch_rows, result.violations)
     # The fact as built, read back from its validated batch copy (written once).
     fact = wh.read_path("_batches/songplays")
-    report, failure = run_checks(wh.spark, SHIPPED_CHECKS, {"songplays": fact})
+    report, failure = run_checks(wh.spark, STANDARD_CHECKS, {"songplays": fact})
     if failure is not None:
         raise failure
     return fact

@@ -5,7 +5,7 @@ appears because someone played it. Log and catalog are matched on exact names an
 (case, blanks and Unicode form matter); the star's ``artist_id`` and ``song_id`` are newly
 generated gap-free integers.
 
-Defaults reproduce the warehouse's shipped behaviour, including its surprises:
+The defaults keep the model's established semantics, surprises included:
 
 * a song with *k* catalog rows gets *k* ``songs`` rows, and each of its plays *k* fact rows
   (``versions="longest"`` keeps one catalog row per song);

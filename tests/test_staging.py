@@ -1,4 +1,4 @@
-"""Staging against a brute-force reference: Python's strict JSON parser applied to every
+"""Staging against a brute-force check: Python's strict JSON parser applied to every
 raw line and file, with the same conversion rules."""
 
 import json
@@ -50,7 +50,7 @@ def _convert(value, dtype):
     return number
 
 
-def reference_parse(text, spec):
+def strict_parse(text, spec):
     """(row, None) for a good record, (None, reason) for a bad one."""
     try:
         obj = json.loads(text)
@@ -76,13 +76,13 @@ def source():
     return os.path.join(data_dir(), "sf0.01")
 
 
-def test_log_lines_match_reference(spark, source, scratch):
+def test_log_lines_match_strict_parse(spark, source, scratch):
     table = pq.read_table(os.path.join(source, "log_files.parquet")).to_pylist()
     want_rows, want_bad = [], set()
     for r in table:
         if r["line"].strip(" \t\r\n") == "":
             continue
-        row, reason = reference_parse(r["line"], STAGING_EVENTS)
+        row, reason = strict_parse(r["line"], STAGING_EVENTS)
         if reason:
             want_bad.add((r["path"], r["line_no"]))
         else:
@@ -97,11 +97,11 @@ def test_log_lines_match_reference(spark, source, scratch):
     assert want_bad, "the raw log is known to hold bad lines"
 
 
-def test_song_files_match_reference(spark, source, scratch):
+def test_song_files_match_strict_parse(spark, source, scratch):
     table = pq.read_table(os.path.join(source, "song_files.parquet")).to_pylist()
     want_rows, want_bad = [], set()
     for r in table:
-        row, reason = reference_parse(r["body"], STAGING_SONGS)
+        row, reason = strict_parse(r["body"], STAGING_SONGS)
         if reason:
             want_bad.add(r["path"])
         else:
