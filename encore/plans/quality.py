@@ -38,16 +38,28 @@ def _violation_counts(spec: TableSpec) -> list[tuple[str, str, F.Column]]:
     return counts
 
 
+def validation_metrics(spec: TableSpec) -> list[F.Column]:
+    """Aggregates that count a batch's rows and each constraint it breaks: named ``rows`` and
+    ``n0``, ``n1``, ... in the order of the spec's checks. Usable in ``agg`` or ``observe``."""
+    return [F.count(F.lit(1)).alias("rows")] + [
+        expr.alias(f"n{i}") for i, (_, _, expr) in enumerate(_violation_counts(spec))
+    ]
+
+
+def read_metrics(spec: TableSpec, metrics) -> tuple[int, list[tuple[str, str, int]]]:
+    """(rows, violations) from the values of ``validation_metrics``."""
+    found = [
+        (c, p, metrics[f"n{i}"])
+        for i, (c, p, _) in enumerate(_violation_counts(spec))
+        if metrics[f"n{i}"]
+    ]
+    return metrics["rows"], found
+
+
 def validate(df: DataFrame, spec: TableSpec) -> tuple[int, list[tuple[str, str, int]]]:
     """(rows, violations) of a batch in one aggregation pass: every (column, problem, rows)
     with rows > 0. Only one row of counts comes back to the driver."""
-    counts = _violation_counts(spec)
-    row = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[expr.alias(f"n{i}") for i, (_, _, expr) in enumerate(counts)],
-    ).first()
-    found = [(c, p, row[f"n{i}"]) for i, (c, p, _) in enumerate(counts) if row[f"n{i}"]]
-    return row["rows"], found
+    return read_metrics(spec, df.agg(*validation_metrics(spec)).first().asDict())
 
 
 def column_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
