@@ -129,8 +129,10 @@ def run_churn_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     features = churn_features(read_table(spark, source_dir, "listen_events"))
     features.write.mode("overwrite").parquet(f"{out}/features")
     features = spark.read.parquet(f"{out}/features")
-    model = train_churn_model(features)
-    model.write().overwrite().save(f"{out}/model")
+    train_churn_model(features).write().overwrite().save(f"{out}/model")
+    # Score with the model as written: a loaded model carries no training summary, whose
+    # reference to the session would otherwise travel with every scoring task.
+    model = PipelineModel.load(f"{out}/model")
     churn_scores(model, features).write.mode("overwrite").parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
 

@@ -99,3 +99,13 @@ def test_transitions_do_not_depend_on_the_bucket_size(spark):
     for bucket in (2, 4096):
         got = {(r.src, r.dst): r.weight for r in graphs.artist_transitions(events, bucket).collect()}
         assert got == want
+
+
+def test_churn_job_runs_after_a_validated_load(spark):
+    """Loads observe metrics on the session; scoring must still work in the same session."""
+    source = os.path.join(data_dir(), "sf0.01")
+    from encore.plans import star
+
+    assert star.run_dim_time(spark, source).count() > 0
+    scores = models.run_churn_prediction(spark, source)
+    assert scores.count() == scores.select("user_id").distinct().count() > 0
