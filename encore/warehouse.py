@@ -25,10 +25,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.plans.quality import read_metrics, validation_metrics
+from encore.plans.quality import validate
 from encore.tables import ALL_TABLES, TableSpec
 
 log = logging.getLogger(__name__)
@@ -145,16 +145,11 @@ class Warehouse:
         df.write.mode(mode).parquet(self.path(name))
         return self.read_path(name)
 
-    def _stage_batch(self, spec: TableSpec, batch: DataFrame):
-        """Write the batch aside, sorted, and count its rows and violations while writing
-        (observed metrics), so validation costs no second pass over the batch."""
+    def _stage_batch(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
+        """Write the batch aside, sorted by the table's sort key, and return it read back."""
         rows = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema])
-        observation = Observation(f"validate_{spec.name}")
-        # Observed after the range shuffle, so only the final write reports the counts.
-        laid_out = write_sorted(rows, spec).observe(observation, *validation_metrics(spec))
-        laid_out.write.mode("overwrite").parquet(self.path(f"_batches/{spec.name}"))
-        staged = self.spark.read.schema(spec.schema).parquet(self.path(f"_batches/{spec.name}"))
-        return staged, read_metrics(spec, observation.get)
+        write_sorted(rows, spec).write.mode("overwrite").parquet(self.path(f"_batches/{spec.name}"))
+        return self.spark.read.schema(spec.schema).parquet(self.path(f"_batches/{spec.name}"))
 
     def load(
         self,
@@ -170,7 +165,11 @@ class Warehouse:
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-        staged, (rows, violations) = self._stage_batch(spec, batch)
+        staged = self._stage_batch(spec, batch)
+        # One aggregation over the written batch. (Observed metrics during the write would
+        # save this pass, but once a session has used them Spark cannot ship ML models that
+        # keep a training summary, so they are avoided.)
+        rows, violations = validate(staged, spec)
         if violations:
             log.warning("load of %s rejected: %s", spec.name, violations)
             return LoadResult(spec.name, mode, False, rows, violations)
