@@ -131,7 +131,7 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def _streams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _streams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(tokens, kinds, firsts) for runs of texts: every text's words and then its end."""
     for hashes, endings, bounds in words_of_all(texts):
         kinds = (endings.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(58)
@@ -148,7 +148,7 @@ def count_tokens(docs: DataFrame) -> Vocabulary:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = list(_streams(batch["text"].to_pylist()))
+            runs = list(_streams(batch["text"]))
             if not runs:
                 continue
             tokens = np.concatenate([r[0] for r in runs])
@@ -203,9 +203,11 @@ def count_contexts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(CLASSES**3, np.int64)
         for batch in batches:
-            for tokens, kinds, firsts in _streams(batch["text"].to_pylist()):
+            found = [np.zeros(0, np.int64)]
+            for tokens, kinds, firsts in _streams(batch["text"]):
                 classes = shared.value.classes(tokens, kinds)
-                seen += np.bincount(_contexts(classes, firsts) * CLASSES + classes, minlength=CLASSES**3)
+                found.append(_contexts(classes, firsts) * CLASSES + classes)
+            seen += np.bincount(np.concatenate(found), minlength=CLASSES**3)
         found = np.flatnonzero(seen)
         for at in range(0, found.size, 100_000):
             part = found[at : at + 100_000]
@@ -275,7 +277,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         in_class[:OWN] = 0
         for batch in batches:
             done = 0
-            for tokens, kinds, firsts in _streams(batch["text"].to_pylist()):
+            for tokens, kinds, firsts in _streams(batch["text"]):
                 classes = known.classes(tokens, kinds)
                 at = np.minimum(np.searchsorted(known.frequent, tokens), known.frequent.size - 1)
                 hit = known.frequent[at] == tokens

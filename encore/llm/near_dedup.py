@@ -2,19 +2,20 @@
 
 Every distinct set of n-grams is embedded in 64 MinHash values. A run starts a random tree over
 them: a node picks two of the 64 positions, and sets that agree on a position move to the same
-child. Nodes with few sets are compared by brute force; larger ones split again. Two sets of
-similarity s part at a node only with probability (1 - s)**2, and independent runs repeat until
-the chance of missing a pair at the threshold is below what the target recall allows.
+child. Nodes with few sets are compared by brute force; larger ones split again if that helps.
+Two sets of similarity s part at a node only with probability (1 - s)**2, and independent runs
+repeat until the chance of missing a pair at the threshold is below what the target recall allows.
 
-Sets that still crowd one node after the last split (thousands of near copies of one text, say)
-are dealt into blocks and compared block against block, so no task holds more than two blocks
-and no pair is left out. A pair that meets in several nodes is counted only in the least of them.
+Sets that crowd one node for good (thousands of near copies of one text, say) are dealt into
+blocks and compared block against block, so no task holds more than two blocks and no pair is left
+out. A pair that meets in several nodes is counted only in the least of them.
 Pairs never become rows: a node gives each document its number of links and one edge to the
 least document it is connected with there.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -29,7 +30,7 @@ from encore.llm.tokens import shingles
 
 POSITIONS = 64
 BRANCHES = 2
-SMALL = 256  # sets that one node compares by brute force, and the size of a block
+SMALL = 512  # sets that one node compares by brute force, and the size of a block
 DEEPEST = 4
 #: Sets whose MinHash values agree this much less than the threshold are not compared exactly:
 #: about five standard deviations of the estimate.
@@ -93,34 +94,47 @@ def _children(node) -> F.Column:
     return F.array_distinct(F.array(*(F.xxhash64(node, p, F.get("mins", p)) for p in picks)))
 
 
-def _meeting_nodes(sets: DataFrame, runs: int) -> DataFrame:
-    """(node, blocks, doc_id): the nodes in which sets are compared. ``blocks`` is over 1 where
-    a node stayed crowded after the last split."""
-    level = sets.select(
-        "doc_id", "mins", F.explode(F.array(*(F.lit(run).cast("long") for run in range(runs)))).alias("parent")
+def _split(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(parent, doc_id, node): the members of nodes moved to the nodes' children."""
+    return members.join(sets.select("doc_id", "mins"), "doc_id").select(
+        F.col("node").alias("parent"), "doc_id", F.explode(_children(F.col("node"))).alias("node")
     )
-    found = None
+
+
+def _meeting_nodes(sets: DataFrame, runs: int) -> DataFrame:
+    """(node, blocks, doc_id): the nodes in which sets are compared, over 1 block if crowded.
+
+    A crowded node splits while that saves comparisons. Near copies of one text stay together
+    in every child, so their node is left as it is.
+    """
+    roots = F.array(*(F.lit(run).cast("long") for run in range(runs)))
+    level = written(_split(sets.select("doc_id", F.explode(roots).alias("node")), sets), "members")
+    found = []
+
+    def meet(nodes: DataFrame, members: DataFrame) -> None:
+        blocks = F.ceil(F.col("count") / SMALL).cast("int").alias("blocks")
+        found.append(members.join(nodes, "node").select("node", blocks, "doc_id"))
+
     for depth in range(DEEPEST):
-        members = written(
-            level.select("doc_id", F.explode(_children(F.col("parent"))).alias("node")), "members"
-        )
-        sizes = written(members.groupBy("node").count().where("count > 1"), "node-sizes")
-        last = depth == DEEPEST - 1
-        crowded = F.col("count") > SMALL
-        blocks = F.ceil(F.col("count") / SMALL).cast("int") if last else F.lit(1)
-        ready = members.join(sizes if last else sizes.where(~crowded), "node").select(
-            "node", blocks.alias("blocks"), "doc_id"
+        sizes = written(level.groupBy("node").count().where("count > 1"), "node-sizes")
+        crowded = sizes.where(F.col("count") > SMALL)
+        if depth == DEEPEST - 1 or crowded.isEmpty():
+            meet(sizes, level)
+            break
+        meet(sizes.where(F.col("count") <= SMALL), level)
+        parts = written(_split(level.join(crowded.select("node"), "node"), sets), "members")
+        work = parts.groupBy("parent", "node").count().groupBy("parent").agg(
+            F.sum(F.col("count") * F.col("count")).alias("work")
         )
-        found = ready if found is None else found.unionByName(ready)
-        more = sizes.where(crowded)
-        if last or more.isEmpty():
-            return found
-        level = (
-            members.join(more.select("node"), "node")
-            .join(sets.select("doc_id", "mins"), "doc_id")
-            .select("doc_id", "mins", F.col("node").alias("parent"))
+        stays = written(
+            crowded.join(work.withColumnRenamed("parent", "node"), "node")
+            .where(F.col("work") > F.col("count") * F.col("count") / 2)
+            .select("node", "count"),
+            "dense-nodes",
         )
-    return found
+        meet(stays, level)
+        level = parts.join(stays.select(F.col("node").alias("parent")), "parent", "left_anti")
+    return functools.reduce(DataFrame.unionByName, found)
 
 
 def _deal(meetings: DataFrame) -> DataFrame:

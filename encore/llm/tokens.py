@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _BLOCK = 1 << 16  # small enough for the processor cache
 _BLANK = np.zeros(256, bool)
@@ -75,27 +76,29 @@ def words(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([p[1] for p in parts]), np.concatenate([p[2] for p in parts])
 
 
-def words_of_all(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def words_of_all(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(hashes, endings, bounds) for runs of consecutive texts, about a block each: the words of
-    the run's i-th text are those from bounds[i] to bounds[i + 1]."""
-    run, size = [], 0
-    for text in [*texts, None]:
-        data = None if text is None else _bytes(text)
-        if run and (data is None or size + data.size > _BLOCK):
-            if len(run) == 1:
-                parts = [_scan(block) for block in _blocks(run[0])]
-                hashes, endings = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
-                yield hashes, endings, np.array([0, hashes.size])
-            else:
-                blank = np.array([0x20], np.uint8)
-                joined = np.concatenate([x for part in run for x in (part, blank)])
-                ends = np.cumsum([part.size + 1 for part in run])
-                start, hashes, endings = _scan(joined)
-                yield hashes, endings, np.concatenate([[0], np.searchsorted(start, ends)])
-            run, size = [], 0
-        if data is not None:
-            run.append(data)
-            size += data.size + 1
+    the run's i-th text are those from bounds[i] to bounds[i + 1]. Reads an Arrow column without
+    nulls in place."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _BLOCK, side="right")) - 1)
+        last = min(last, len(texts))
+        ends = offsets[first + 1 : last + 1] - offsets[first]
+        block = _LOWER[data[offsets[first] : offsets[last]]]
+        if last - first > 1:  # a blank after each text keeps its last word apart
+            start, hashes, endings = _scan(np.insert(block, ends, 0x20))
+            bounds = np.searchsorted(start, ends + np.arange(1, last - first + 1))
+        else:
+            parts = [_scan(part) for part in _blocks(block)]
+            hashes, endings = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
+            bounds = [hashes.size]
+        yield hashes, endings, np.concatenate([[0], bounds])
+        first = last
 
 
 def shingles(text: str, size: int = 5) -> np.ndarray:
