@@ -8,7 +8,6 @@ from encore.functions.time import (
     epoch_ms_to_second,
     epoch_ms_to_timestamp,
     iso_week_year,
-    utc_date,
     week_monday,
     weekday_sunday0,
 )
@@ -20,7 +19,6 @@ __all__ = [
     "is_play",
     "iso_week_year",
     "state_codes",
-    "utc_date",
     "week_monday",
     "weekday_sunday0",
 ]

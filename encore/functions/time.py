@@ -22,16 +22,19 @@ def epoch_ms_to_second(ts: str | Column = "ts") -> Column:
     return F.timestamp_add("SECOND", seconds, F.expr(_EPOCH))
 
 
+def epoch_ms_to_unit(ts: str | Column, seconds: int) -> Column:
+    """Start of the clock unit of ``seconds`` (60 a minute, 3600 an hour) that holds the
+    whole second of epoch milliseconds. Integer arithmetic, so no time zone plays a part."""
+    ms = _col(ts).cast("long")
+    whole = ((ms - ms % F.lit(1000)) / F.lit(1000)).cast("long")
+    return F.timestamp_add("SECOND", whole - F.pmod(whole, F.lit(seconds)), F.expr(_EPOCH))
+
+
 def epoch_ms_to_timestamp(ts: str | Column = "ts") -> Column:
     """``timestamp_ntz`` of epoch milliseconds, milliseconds kept."""
     return F.timestamp_add("MILLISECOND", _col(ts).cast("long"), F.expr(_EPOCH))
 
 
-def utc_date(t: str | Column) -> Column:
-    """Calendar date of a ``timestamp_ntz``."""
-    return F.to_date(_col(t))
-
-
 def weekday_sunday0(t: str | Column) -> Column:
     """Day of week, Sunday = 0 through Saturday = 6."""
     return F.dayofweek(_col(t)) - F.lit(1)
@@ -56,7 +59,8 @@ def calendar_parts(t: str | Column = "start_time") -> list[Column]:
 
 def week_monday(t: str | Column) -> Column:
     """The Monday on or before the date of ``t``, as a date."""
-    return F.to_date(F.date_trunc("week", _col(t)))
+    d = F.to_date(_col(t))
+    return F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))
 
 
 def iso_week_year(t: str | Column) -> Column:

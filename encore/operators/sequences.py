@@ -54,41 +54,6 @@ def previous_in_order(
     return joined.drop("_rn", "_before", *[f"_lag_{c}" for c in cols])
 
 
-def running_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    bucket: str,
-    flag: Column,
-    name: str,
-) -> DataFrame:
-    """Add ``name``: the number of rows with ``flag`` true, up to and including this row,
-    among the rows of the key in ``order``.
-
-    Used to number runs: flag the first row of each run and the running count is the run's
-    number within the key.
-    """
-    flagged = df.withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0)))
-    w = (
-        Window.partitionBy(*keys, bucket)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    inner = flagged.withColumn("_run", F.sum("_flag").over(w))
-    totals = flagged.groupBy(*keys, bucket).agg(F.sum("_flag").alias("_total"))
-    by_bucket = Window.partitionBy(*keys).orderBy(bucket)
-    offsets = totals.select(
-        *keys,
-        bucket,
-        (F.sum("_total").over(by_bucket) - F.col("_total")).alias("_offset"),
-    )
-    return (
-        inner.join(offsets, [*keys, bucket], "left")
-        .withColumn(name, (F.col("_offset") + F.col("_run")).cast("long"))
-        .drop("_flag", "_run", "_offset")
-    )
-
-
 def gap_runs(
     df: DataFrame,
     key: str,

@@ -4,6 +4,7 @@ orphaned foreign keys, and the standard check suite."""
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from encore.plans.quality import (
     STANDARD_CHECKS,
-    column_violations,
     duplicate_keys,
     null_counts,
     orphan_counts,
@@ -29,11 +29,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def star_violations(star: Star) -> DataFrame:
-    tables = star.tables()
-    return _union([column_violations(tables[s.name], s) for s in STAR])
-
-
 def star_null_counts(star: Star) -> DataFrame:
     tables = star.tables()
     return _union([null_counts(tables[s.name], s) for s in STAR])
@@ -73,12 +68,14 @@ def run_enforce_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     wh = Warehouse(spark, job_dir(spark, "enforce_columns", source_dir))
     tables = star.tables()
-    frames = []
+    found = []
     for spec in STAR:
         result = wh.load(spec, tables[spec.name], "replace")
         log.info("%s loaded=%s", spec.name, result.loaded)
-        frames.append(column_violations(wh.read_path(f"_batches/{spec.name}"), spec))
-    return _union(frames)
+        found += [(spec.name, *violation) for violation in result.violations]
+    return spark.createDataFrame(
+        found, "table_name string, column_name string, problem string, rows bigint"
+    )
 
 
 def run_check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,7 +87,10 @@ def run_check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_check_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star_references(_star(spark, source_dir))
+    """Orphans per foreign key. The fact, which has several, is written once and read back."""
+    star = _star(spark, source_dir)
+    wh = Warehouse(spark, job_dir(spark, "check_references", source_dir))
+    return star_references(replace(star, songplays=wh.write_table("songplays", star.songplays)))
 
 
 def run_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,5 +112,4 @@ __all__ = [
     "star_duplicate_keys",
     "star_null_counts",
     "star_references",
-    "star_violations",
 ]

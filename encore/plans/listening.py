@@ -22,6 +22,7 @@ from encore.functions import (
     week_monday,
     weekday_sunday0,
 )
+from encore.functions.time import epoch_ms_to_unit
 from encore.operators.sequences import gap_runs, previous_in_order
 from encore.session import read_table
 
@@ -47,7 +48,7 @@ def plays_per_hour(events: DataFrame) -> DataFrame:
     """Plays, listeners, paid plays and seconds listened per clock hour with plays."""
     return (
         plays_of(events)
-        .groupBy(F.date_trunc("hour", "start_time").cast("timestamp_ntz").alias("hour"))
+        .groupBy(epoch_ms_to_unit("ts", 3600).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("plays"),
             _distinct_users().alias("listeners"),
@@ -76,26 +77,26 @@ def plays_by_level_daily(events: DataFrame) -> DataFrame:
 
 
 def top_songs(events: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most played songs (title and artist) with ties at the edge included.
+    """The ``k`` most played songs (title and artist; NULL is a value like others) with ties
+    at the edge included.
 
-    Counts are aggregated per song, the ``k``-th greatest count is found by a distributed
-    top-k (each partition keeps ``k`` rows), and every song with at least that count is kept.
-    ``rank`` is 1 plus the number of songs with more plays.
+    ``rank`` is 1 plus the number of songs with more plays. It is found from the ``k``
+    greatest distinct play counts, of which a song of the first ``k`` ranks has one, so any
+    number of tied songs stays spread over the tasks.
     """
     counts = (
         plays_of(events)
-        .filter(F.col("song").isNotNull())
         .groupBy("song", "artist")
-        .agg(F.count(F.lit(1)).alias("plays"))
+        .agg(F.count(F.lit(1)).alias("plays"), _distinct_users().alias("listeners"))
     )
-    edge = counts.orderBy(F.col("plays").desc()).limit(k).agg(F.min("plays").alias("edge"))
-    top = counts.filter(F.col("plays") >= edge.scalar())
-    return top.select(
-        F.rank().over(Window.orderBy(F.col("plays").desc())).cast("int").alias("rank"),
-        "song",
-        "artist",
-        "plays",
+    greatest = (
+        counts.groupBy("plays").agg(F.count(F.lit(1)).alias("songs")).orderBy(F.desc("plays")).limit(k)
     )
+    above = Window.orderBy(F.desc("plays")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = greatest.select(
+        (F.coalesce(F.sum("songs").over(above), F.lit(0)) + 1).cast("int").alias("rank"), "plays"
+    ).filter(F.col("rank") <= k)
+    return counts.join(ranks, "plays").select("rank", "song", "artist", "plays", "listeners")
 
 
 def top_artists_by_week(events: DataFrame, k: int = 5) -> DataFrame:
@@ -134,7 +135,7 @@ def user_listening_summary(events: DataFrame) -> DataFrame:
         F.sum("length").alias("seconds"),
         F.min("start_time").alias("first_play"),
         F.max("start_time").alias("last_play"),
-        latest["level"].alias("level"),
+        latest["level"].alias("last_level"),
     )
 
 
@@ -176,11 +177,11 @@ def level_changes(events: DataFrame) -> DataFrame:
 
 def weekday_hour_plays(events: DataFrame) -> DataFrame:
     """Listening pattern by weekday (Sunday = 0) and hour of day: plays, listeners, the number
-    of such clock hours that have plays, and the average plays per such hour."""
+    of dates with plays in that hour, and the average plays on such a date."""
     plays = plays_of(events).select(
         weekday_sunday0("start_time").cast("int").alias("weekday"),
         F.hour("start_time").alias("hour"),
-        F.date_trunc("hour", "start_time").alias("clock_hour"),
+        "day",
         "userId",
     )
     return (
@@ -188,9 +189,9 @@ def weekday_hour_plays(events: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("plays"),
             _distinct_users().alias("listeners"),
-            F.count_distinct("clock_hour").alias("hours"),
+            F.count_distinct("day").alias("days"),
         )
-        .withColumn("avg_plays_per_hour", F.col("plays") / F.col("hours"))
+        .withColumn("avg_plays", F.col("plays") / F.col("days"))
     )
 
 
@@ -338,11 +339,6 @@ def sessionize_by_gap(events: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFram
     ).drop("visit")
 
 
-def dedupe_log_events(events: DataFrame) -> DataFrame:
-    """One row per distinct log row (all columns equal, NULL equal to NULL)."""
-    return events.distinct()
-
-
 # Runnable jobs over a folder of staged tables -------------------------------------------
 
 
@@ -413,6 +409,3 @@ def run_rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_sessionize_by_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessionize_by_gap(_log(spark, source_dir))
 
-
-def run_dedupe_log_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dedupe_log_events(_log(spark, source_dir))

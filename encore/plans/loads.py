@@ -9,6 +9,7 @@ Rows breaking the users schema are left out of both and written to ``users_rejec
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from encore.plans.star import build_star, log_and_catalog, users_dim
 from encore.plans.quality import split_valid
 from encore.session import job_dir, read_table
-from encore.tables import SONGPLAYS, STAGING_EVENTS, STAR, USERS
-from encore.warehouse import Warehouse, write_sorted
+from encore.tables import SONGPLAYS, STAGING_EVENTS, STAR, USERS, TableSpec
+from encore.warehouse import Warehouse, insert_columns, write_sorted
 
 log = logging.getLogger(__name__)
 
@@ -93,10 +94,10 @@ def run_write_sorted_songplays(spark: SparkSession, source_dir: str) -> DataFram
     """
     events, catalog = log_and_catalog(spark, source_dir)
     wh = Warehouse(spark, job_dir(spark, "write_sorted_songplays", source_dir))
-    fact = build_star(events, catalog, versions="longest").songplays
-    write_sorted(fact, SONGPLAYS).write.mode("overwrite").parquet(wh.path("songplays"))
+    fact = build_star(events, catalog).songplays
+    wh.write_table("songplays", write_sorted(fact, SONGPLAYS))
     return file_ranges(wh.read(SONGPLAYS), "start_time").select(
-        "file_name", "rows",
+        "rows",
         F.col("min_value").alias("min_start_time"), F.col("max_value").alias("max_start_time"),
     )
 
@@ -120,6 +121,43 @@ def run_statement(
     return result
 
 
+def load_query(
+    wh: Warehouse, spec: TableSpec, sql: str, tables: dict[str, DataFrame],
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Replace a table with the result of a query text, which fills ``columns`` (default: the
+    table's own) by position, whatever its names. Rows breaking the table's schema are left out
+    and written to ``<table>_rejected``; a wrong number of columns fails the load before
+    anything is written. Returns the table."""
+    rows = insert_columns(run_statement(wh.spark, sql, tables), spec, columns)
+    valid, invalid = split_valid(rows, spec)
+    rejected = wh.write_table(f"{spec.name}_rejected", invalid)
+    log.info("rows left out of the load of %s: %d", spec.name, rejected.count())
+    wh.load_or_raise(spec, valid, "replace")
+    return wh.read(spec)
+
+
+# The songplays fact as a loader states it: the columns fill those of the table in order.
+SONGPLAYS_QUERY = """
+SELECT session_id, songplay_id AS item_in_session, start_time, artist_id, song_id, user_id,
+       level, location, user_agent
+FROM built_songplays
+"""
+SONGPLAYS_COLUMNS = [
+    "session_id", "songplay_id", "start_time", "artist_id", "song_id", "user_id", "level",
+    "location", "user_agent",
+]
+
+
+def run_load_from_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the songplays table from a query text and a list of target columns."""
+    events, catalog = log_and_catalog(spark, source_dir)
+    wh = Warehouse(spark, job_dir(spark, "load_from_query", source_dir))
+    built = {"built_songplays": build_star(events, catalog).songplays}
+    loaded = load_query(wh, SONGPLAYS, SONGPLAYS_QUERY, built, SONGPLAYS_COLUMNS)
+    return loaded.select(*SONGPLAYS_COLUMNS)
+
+
 # An analyst statement over the star: plays and listeners per subscription level and hour.
 STAR_LEVEL_HOURS_SQL = """
 SELECT t.hour, f.level, COUNT(*) AS plays, COUNT(DISTINCT f.user_id) AS listeners

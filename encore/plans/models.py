@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import epoch_ms_to_second, is_play
+from encore.functions.time import epoch_ms_to_unit
 from encore.session import job_dir, read_table
 
 log = logging.getLogger(__name__)
@@ -139,26 +140,15 @@ def run_churn_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Forecast --------------------------------------------------------------------------------
 
-HISTORY_DAYS = 7
-
-
 def hourly_plays(events: DataFrame) -> DataFrame:
-    """Plays per clock hour, every hour of every date from the first to the last play
-    date, hours without plays as 0: ``(hour, day, hour_of_day, plays)``."""
-    plays = events.filter(is_play()).select(
-        F.date_trunc("hour", epoch_ms_to_second("ts")).cast("timestamp_ntz").alias("hour")
+    """Plays per clock hour from the first to the last hour of the log, hours without plays
+    as 0: ``(hour, day, hour_of_day, plays)``."""
+    hour = epoch_ms_to_unit("ts", 3600)
+    counts = events.groupBy(hour.alias("hour")).agg(
+        F.count_if(F.coalesce(is_play(), F.lit(False))).alias("plays")
     )
-    counts = plays.groupBy("hour").agg(F.count(F.lit(1)).alias("plays"))
     span = counts.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    hours = span.select(
-        F.explode(
-            F.sequence(
-                F.date_trunc("day", "lo").cast("timestamp_ntz"),
-                F.date_trunc("day", "hi").cast("timestamp_ntz") + F.expr("INTERVAL 23 HOURS"),
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("hour")
-    )
+    hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     return hours.join(counts, "hour", "left").select(
         "hour",
         F.to_date("hour").alias("day"),
@@ -167,36 +157,25 @@ def hourly_plays(events: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_day(hourly: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
-    """Plays expected in each hour of the day after the last complete day.
+def forecast_next_day(hourly: DataFrame) -> DataFrame:
+    """Plays expected in each hour of the day after the last one.
 
-    A day is complete when its plays reach half the median day (the log's first and last
-    dates are usually cut). The forecast for hour h is the mean of hour h over the last
-    ``history_days`` complete days, scaled by the target weekday's share of plays relative to
-    an average day. Returns ``(hour, forecast_plays, history_mean, weekday_factor)``.
+    Every hour of the log counts, however quiet; a first or last day that the log covers in part
+    counts with the hours it covers. The forecast for hour h is the mean of all hours h, scaled by
+    the target weekday: its plays over those that the hourly means expect of the same hours.
+    Returns ``(hour, forecast_plays, history_mean, weekday_factor)``.
     """
-    daily = hourly.groupBy("day").agg(F.sum("plays").alias("day_plays"))
-    median = daily.agg(F.percentile("day_plays", 0.5)).scalar()
-    complete = daily.filter(F.col("day_plays") >= median * F.lit(0.5))
-    last_day = complete.agg(F.max("day")).scalar()
-    target = F.date_add(last_day, 1)
-    recent = complete.filter(F.col("day") > F.date_sub(last_day, history_days)).select("day")
-    history = hourly.join(recent, "day").groupBy("hour_of_day").agg(
-        F.avg("plays").alias("history_mean")
-    )
-    weekday = complete.withColumn("weekday", F.dayofweek("day"))
-    overall = weekday.agg(F.avg("day_plays")).scalar()
-    factors = weekday.groupBy("weekday").agg((F.avg("day_plays") / overall).alias("weekday_factor"))
-    target_factor = F.coalesce(
-        factors.filter(F.col("weekday") == F.dayofweek(target)).agg(F.max("weekday_factor")).scalar(),
-        F.lit(1.0),
+    target = F.date_add(hourly.agg(F.max("day")).scalar(), 1)
+    history = hourly.groupBy("hour_of_day").agg(F.avg("plays").alias("history_mean"))
+    same_weekday = hourly.filter(F.dayofweek("day") == F.dayofweek(target)).join(history, "hour_of_day")
+    factor = F.coalesce(
+        same_weekday.agg(F.try_divide(F.sum("plays"), F.sum("history_mean"))).scalar(), F.lit(1.0)
     )
     return history.select(
-        (F.to_timestamp(target).cast("timestamp_ntz")
-         + F.make_dt_interval(F.lit(0), F.col("hour_of_day"))).alias("hour"),
-        (F.col("history_mean") * target_factor).alias("forecast_plays"),
+        F.timestamp_add("HOUR", F.col("hour_of_day"), target.cast("timestamp_ntz")).alias("hour"),
+        (F.col("history_mean") * factor).alias("forecast_plays"),
         "history_mean",
-        target_factor.alias("weekday_factor"),
+        factor.alias("weekday_factor"),
     )
 
 

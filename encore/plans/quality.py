@@ -122,7 +122,7 @@ def null_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
 def _as_text(df: DataFrame, c: str) -> F.Column:
     dtype = df.schema[c].dataType
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        text = F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
+        text = F.substring(F.col(c).cast("string"), 1, 19)
     else:
         text = F.col(c).cast("string")
     return F.coalesce(text, F.lit("NULL"))

@@ -4,9 +4,8 @@ WITH plays AS (
     WHERE auth = 'Logged In' AND length > 0
 ),
 counts AS (
-    SELECT song, artist, count(*) AS plays FROM plays WHERE song IS NOT NULL
-    GROUP BY song, artist
-),
-edge AS (SELECT min(plays) AS edge FROM (SELECT plays FROM counts ORDER BY plays DESC LIMIT 20))
-SELECT CAST(rank() OVER (ORDER BY plays DESC) AS INTEGER) AS rank, song, artist, plays
-FROM counts WHERE plays >= (SELECT edge FROM edge)
+    SELECT song, artist, count(*) AS plays, count(DISTINCT userId) AS listeners
+    FROM plays GROUP BY song, artist
+)
+SELECT CAST(rank() OVER (ORDER BY plays DESC) AS INTEGER) AS rank, song, artist, plays, listeners
+FROM counts QUALIFY rank <= 20

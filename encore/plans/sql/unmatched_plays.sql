@@ -6,9 +6,9 @@ WITH plays AS (
 known AS (SELECT DISTINCT title, artist_name FROM song_catalog),
 names AS (SELECT DISTINCT artist_name FROM song_catalog WHERE artist_name IS NOT NULL),
 unmatched AS (
-    SELECT p.artist, count(*) AS unmatched_plays, count(DISTINCT p.song) AS unmatched_songs
+    SELECT p.artist, count(*) AS plays, count(DISTINCT p.song) AS songs
     FROM plays p LEFT JOIN known k ON p.song = k.title AND p.artist = k.artist_name
     WHERE k.title IS NULL GROUP BY p.artist
 )
-SELECT u.artist, u.unmatched_plays, u.unmatched_songs, n.artist_name IS NOT NULL AS artist_in_catalog
+SELECT u.artist, u.plays, u.songs, n.artist_name IS NOT NULL AS artist_in_catalog
 FROM unmatched u LEFT JOIN names n ON u.artist = n.artist_name

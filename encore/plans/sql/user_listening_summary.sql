@@ -12,6 +12,6 @@ latest AS (
 )
 SELECT p.userId AS user_id, count(*) AS plays, count(DISTINCT sessionId) AS sessions,
        count(DISTINCT (song, artist)) AS songs, sum(length) AS seconds,
-       min(start_time) AS first_play, max(start_time) AS last_play, any_value(l.level) AS level
+       min(start_time) AS first_play, max(start_time) AS last_play, any_value(l.level) AS last_level
 FROM plays p JOIN latest l ON p.userId = l.userId
 GROUP BY p.userId

@@ -5,6 +5,6 @@ WITH plays AS (
 )
 SELECT CAST(dayofweek(start_time) AS INTEGER) AS weekday, CAST(hour(start_time) AS INTEGER) AS hour,
        count(*) AS plays, count(DISTINCT userId) AS listeners,
-       count(DISTINCT date_trunc('hour', start_time)) AS hours,
-       count(*) / count(DISTINCT date_trunc('hour', start_time)) AS avg_plays_per_hour
+       count(DISTINCT CAST(start_time AS DATE)) AS days,
+       count(*) / count(DISTINCT CAST(start_time AS DATE)) AS avg_plays
 FROM plays GROUP BY ALL

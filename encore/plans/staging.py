@@ -19,7 +19,7 @@ from encore.plans.loads import load_star
 from encore.session import job_dir, read_table
 from encore.sources.files import below_prefix
 from encore.sources.json_records import is_blank, parse_records
-from encore.tables import STAGING_EVENTS, STAGING_SONGS
+from encore.tables import STAGING_EVENTS, STAGING_SONGS, TableSpec
 from encore.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,76 +48,58 @@ def parse_song_files(files: DataFrame) -> DataFrame:
     return parse_records(files, "body", STAGING_SONGS, keep=["path"])
 
 
-def good_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    return parsed.filter(F.col("reason").isNull()).select(*columns)
-
-
-def bad_rows(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    return parsed.filter(F.col("reason").isNotNull()).select(*keys, "reason")
-
-
-def _materialise(wh: Warehouse, name: str, parsed: DataFrame) -> DataFrame:
-    # Parse once: good rows and quarantine are both cut from the written result.
-    return wh.write_table(f"_parsed/{name}", parsed)
+def _stage(wh: Warehouse, spec: TableSpec, parsed: DataFrame, keys: list[str], strict: bool = False) -> tuple[int, int]:
+    """Write parsed records once, good and bad ones apart; the folder of the good ones becomes
+    the table, and the bad ones go to ``<table>_quarantine``. With ``strict`` any bad record
+    leaves the table as it was. Returns the numbers of good and bad records."""
+    folder = wh.write_aside(spec.name, parsed.withColumn("good", F.col("reason").isNull().cast("int")), "good")
+    counts = wh.read_folder(folder).agg(F.count_if(F.col("good") == 1), F.count_if(F.col("good") == 0)).first()
+    good, bad = counts
+    columns = [*keys, "reason", "bad_column"]
+    rejected = wh.read_folder(f"{folder}/good=0") if bad else parsed.limit(0)
+    wh.write_table(f"{spec.name}_quarantine", rejected.select(*columns))
+    if not (strict and bad):
+        wh.publish(spec.name, [f"{folder}/good=1"] if good else [])
+    return good, bad
 
 
 def stage_log(wh: Warehouse, lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """Replace ``staging_events`` with the good lines and ``staging_events_quarantine`` with
-    the bad ones (path, line_no, reason). Returns the staged table. ``paths`` loads through
-    a JSONPaths list instead of by key names."""
-    parsed = _materialise(wh, "staging_events", parse_log_lines(lines, paths))
-    wh.write_table("staging_events_quarantine", bad_rows(parsed, ["path", "line_no"]))
-    wh.load_or_raise(STAGING_EVENTS, good_rows(parsed, STAGING_EVENTS.columns), "replace")
+    the bad ones (path, line_no, reason, bad_column). Returns the staged table. ``paths`` loads
+    through a JSONPaths list instead of by key names."""
+    _stage(wh, STAGING_EVENTS, parse_log_lines(lines, paths), ["path", "line_no"])
     return wh.read(STAGING_EVENTS)
 
 
 def stage_songs(wh: Warehouse, files: DataFrame) -> DataFrame:
     """Replace ``staging_songs`` with the good files and ``staging_songs_quarantine`` with
-    the bad ones (path, reason). Returns the staged table."""
-    parsed = _materialise(wh, "staging_songs", parse_song_files(files))
-    wh.write_table("staging_songs_quarantine", bad_rows(parsed, ["path"]))
-    wh.load_or_raise(STAGING_SONGS, good_rows(parsed, STAGING_SONGS.columns), "replace")
+    the bad ones (path, reason, bad_column). Returns the staged table."""
+    _stage(wh, STAGING_SONGS, parse_song_files(files), ["path"])
     return wh.read(STAGING_SONGS)
 
 
 def stage_log_strict(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """All-or-nothing staging: any bad line fails the load and leaves ``staging_events`` as
     it was. Returns one row: lines, bad_lines, staged_rows, loaded."""
-    parsed = _materialise(wh, "staging_events_strict", parse_log_lines(lines))
-    counts = parsed.agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("bad")
-    ).first()
-    loaded = counts["bad"] == 0
-    if loaded:
-        wh.load_or_raise(STAGING_EVENTS, good_rows(parsed, STAGING_EVENTS.columns), "replace")
-    else:
-        log.error("log load failed: %d of %d lines are bad; staging_events unchanged",
-                  counts["bad"], counts["lines"])
-    staged = counts["lines"] if loaded else 0
+    good, bad = _stage(wh, STAGING_EVENTS, parse_log_lines(lines), ["path", "line_no"], strict=True)
+    if bad:
+        log.error("log load failed: %d of %d lines are bad; staging_events unchanged", bad, good + bad)
     return wh.spark.createDataFrame(
-        [(counts["lines"], counts["bad"], staged, loaded)],
+        [(good + bad, bad, 0 if bad else good, not bad)],
         "lines bigint, bad_lines bigint, staged_rows bigint, loaded boolean",
     )
 
 
-def log_line_problems(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Every bad log line with why it cannot be staged: path, line_no, reason, line.
-
-    Lines are parsed once into a written table and the bad ones cut from it; filtering the
-    lazy parse instead would let Spark push the filter, and with it the parse, below the
-    repartition that spreads the work.
-    """
-    parsed = parse_records(
-        lines.filter(~is_blank("line")), "line", STAGING_EVENTS, keep=["path", "line_no", "line"]
-    ).select("path", "line_no", "reason", "line")
-    written = _materialise(wh, "log_line_problems", parsed)
-    return written.filter(F.col("reason").isNotNull())
+def log_line_problems(lines: DataFrame) -> DataFrame:
+    """Every log line that cannot be staged, with the reason and the first failing column."""
+    bad = parse_log_lines(lines).filter(F.col("reason").isNotNull())
+    return bad.select("path", "line_no", "reason", F.col("bad_column").alias("column"))
 
 
-def song_file_problems(wh: Warehouse, files: DataFrame) -> DataFrame:
-    """Every catalog file that cannot be staged, with the reason."""
-    written = _materialise(wh, "song_file_problems", parse_song_files(files).select("path", "reason"))
-    return written.filter(F.col("reason").isNotNull())
+def song_file_problems(files: DataFrame) -> DataFrame:
+    """Every catalog file that cannot be staged, with the reason and the first failing column."""
+    bad = parse_song_files(files).filter(F.col("reason").isNotNull())
+    return bad.select("path", "reason", F.col("bad_column").alias("column"))
 
 
 def file_ingest_stats(lines: DataFrame) -> DataFrame:
@@ -127,7 +109,8 @@ def file_ingest_stats(lines: DataFrame) -> DataFrame:
     parsed = parse_records(
         marked.filter(~F.col("_blank")), "line", STAGING_EVENTS, keep=["path"]
     )
-    delivery_day = F.to_date(F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})", 1))
+    # NULL for a path without a date: then no line counts as late.
+    delivery_day = F.regexp_extract("path", r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
     good = F.col("reason").isNull()
     staged = parsed.groupBy("path").agg(
         F.count_if(~good).alias("bad_lines"),
@@ -166,8 +149,8 @@ def refresh_star(wh: Warehouse, lines: DataFrame, files: DataFrame) -> DataFrame
     for name, result in results.items():
         log.info("%s: loaded=%s rows=%d violations=%s", name, result.loaded,
                  result.batch_rows, result.violations)
-    # The fact as built, read back from its validated batch copy (written once).
-    fact = wh.read_path("_batches/songplays")
+    # The fact as built, read back from its written batch.
+    fact = results["songplays"].batch
     report, failure = run_checks(wh.spark, STANDARD_CHECKS, {"songplays": fact})
     if failure is not None:
         raise failure
@@ -215,13 +198,11 @@ def run_stage_song_prefix(
 
 
 def run_validate_log_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse(spark, job_dir(spark, "validate_log_files", source_dir))
-    return log_line_problems(wh, _lines(spark, source_dir))
+    return log_line_problems(_lines(spark, source_dir))
 
 
 def run_validate_song_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse(spark, job_dir(spark, "validate_song_files", source_dir))
-    return song_file_problems(wh, _files(spark, source_dir))
+    return song_file_problems(_files(spark, source_dir))
 
 
 def run_file_ingest_stats(spark: SparkSession, source_dir: str) -> DataFrame:

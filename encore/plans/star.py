@@ -249,8 +249,7 @@ def load_and_return(spark: SparkSession, job: str, source_dir: str, spec, rows:
     columns or over-wide text reject the load and keep the old rows) and return the rows as
     built, read back from the written batch."""
     wh = Warehouse(spark, job_dir(spark, job, source_dir))
-    wh.load(spec, rows, "replace")
-    return wh.read_path(f"_batches/{spec.name}")
+    return wh.load(spec, rows, "replace").batch
 
 
 def run_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:

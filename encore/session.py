@@ -53,14 +53,3 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``source_dir`` (``<dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy per-row work over every core when the input has fewer partitions
-    than the cluster's parallelism (a single small file, say). Inputs that already split
-    into enough partitions, as large ones do, are left as they are: no shuffle."""
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)

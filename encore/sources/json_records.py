@@ -4,8 +4,9 @@ Each non-blank text must be exactly one JSON object. Column *c* of the target ta
 top-level key named *c* (case-sensitive); a missing key or JSON null gives NULL and other keys
 are ignored. Numeric columns accept a JSON number or a string holding a decimal number
 (``"39"`` gives 39); an empty string gives NULL. String columns take JSON strings verbatim,
-escapes decoded. Anything else makes the record bad, and bad records carry a reason instead
-of values.
+escapes decoded; numbers and booleans there become text. Anything else makes the record bad, and
+bad records carry a reason instead of values: ``not_json`` (not exactly one JSON value),
+``not_object``, or ``bad_value`` with the first column that fails.
 
 Parsing uses Spark's variant type, so it runs in the JVM with no Python per row. Spark's
 parser stops after the first complete JSON value, so trailing text would go unnoticed; each
@@ -19,14 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.session import spread
 from encore.tables import TableSpec
 
 # A JSON string no delivered record contains; it marks the end of the parsed text.
 _SENTINEL = "\\u0001encore:end-of-record\\u0001"
 _SENTINEL_VALUE = "\u0001encore:end-of-record\u0001"
+_NESTED = "\u0001encore:nested\u0001"
 
-REASON_NOT_OBJECT = "not exactly one JSON object"
+# A decimal number as text; Spark's own conversion would also take "NaN" and "12d".
+_DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _wrapped(text: Column) -> Column:
@@ -35,22 +37,30 @@ def _wrapped(text: Column) -> Column:
 
 def _field(v: Column, key: str) -> Column:
     path = "$[0]['" + key.replace("'", "\\'") + "']"
-    return F.try_variant_get(v, path, "string")
+    return _as_text(v, path)
+
+
+def _as_text(v: Column, path: str) -> Column:
+    """A scalar as text. An object or array gives a text that converts to no type: a mark."""
+    text = F.try_variant_get(v, path, "string")
+    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    nested = text.rlike(r"\A[\[{]") & kind.rlike("^(OBJECT|ARRAY)")
+    return F.when(nested, F.lit(_NESTED)).otherwise(text)
 
 
 def _path_field(v: Column, json_path: str) -> Column:
     """The value at a JSONPath (``$['a']['b'][1]``, ``$.a``) of the record."""
     if not json_path.startswith("$"):
         raise ValueError(f"a JSONPath starts with '$': {json_path!r}")
-    return F.try_variant_get(v, "$[0]" + json_path[1:], "string")
+    return _as_text(v, "$[0]" + json_path[1:])
 
 
-def _is_whole_object(text: Column, v: Column) -> Column:
+def _is_whole(v: Column) -> Column:
+    """Whether the text was exactly one JSON value."""
     whole = (
         v.isNotNull()
         & (F.try_variant_get(v, "$[1]", "string") == F.lit(_SENTINEL_VALUE))
         & F.try_variant_get(v, "$[2]", "variant").isNull()
-        & text.rlike(r"^\s*\{")
     )
     # A missing sentinel compares as NULL; that is not whole either.
     return F.coalesce(whole, F.lit(False))
@@ -59,8 +69,8 @@ def _is_whole_object(text: Column, v: Column) -> Column:
 def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(value, bad) for one column's raw text."""
     if isinstance(dtype, T.StringType):
-        return raw, F.lit(False)
-    value = F.when(raw == F.lit(""), F.lit(None)).otherwise(raw.try_cast(dtype))
+        return raw, F.coalesce(raw == F.lit(_NESTED), F.lit(False))
+    value = F.when(raw.rlike(_DECIMAL), raw.try_cast(dtype))
     bad = raw.isNotNull() & (raw != F.lit("")) & value.isNull()
     return value.cast(dtype), bad
 
@@ -78,8 +88,8 @@ def parse_records(
     of a load), column *i* takes the value at ``paths[i]``; a path count that differs from
     the column count is an error before anything is read.
 
-    Returns ``keep`` columns, the spec's columns and ``reason``: NULL for a good record,
-    else why it cannot be staged (the values of a bad record mean nothing).
+    Returns ``keep`` columns, the spec's columns, ``reason`` (NULL for a good record, else why
+    it cannot be staged; the values of a bad record mean nothing) and ``bad_column``.
 
     The parse is one expression: each stage binds its result to a lambda variable (a
     ``transform`` over a one-element array), so the text is parsed and each key looked up
@@ -97,19 +107,25 @@ def parse_records(
             (_field(v, f.name) if paths is None else _path_field(v, paths[i])).alias(f"r{i}")
             for i, f in enumerate(fields)
         ]
-        return F.struct(_is_whole_object(text, v).alias("whole"), *raw)
+        return F.struct(_is_whole(v).alias("whole"), *raw)
 
     def convert(r: Column) -> Column:
         values, reasons = [], []
         for i, f in enumerate(fields):
             value, bad = _typed(r[f"r{i}"], f.dataType)
             values.append(value.alias(f.name))
-            reasons.append(F.when(bad, F.lit(f"bad value for {f.name}")))
-        reason = F.when(~r["whole"], F.lit(REASON_NOT_OBJECT)).otherwise(F.coalesce(*reasons))
-        return F.struct(*values, reason.alias("reason"))
+            reasons.append(F.when(bad, F.lit(f.name)))
+        is_object = text.rlike(r"^\s*\{")
+        bad_column = F.when(r["whole"] & is_object, F.coalesce(*reasons))
+        reason = (
+            F.when(~r["whole"], F.lit("not_json"))
+            .when(~is_object, F.lit("not_object"))
+            .when(bad_column.isNotNull(), F.lit("bad_value"))
+        )
+        return F.struct(*values, reason.alias("reason"), bad_column.alias("bad_column"))
 
     record = F.transform(F.transform(F.array(_wrapped(text)), extract), convert)[0]
-    return spread(df).select(*keep, record.alias("_record")).select(*keep, "_record.*")
+    return df.select(*keep, record.alias("_record")).select(*keep, "_record.*")
 
 
 def is_blank(text_col: str) -> Column:

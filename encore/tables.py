@@ -32,8 +32,6 @@ class TableSpec:
     key: tuple[str, ...] = ()
     references: tuple[ForeignKey, ...] = ()
     sort_key: tuple[str, ...] = ()
-    # The table is small enough to copy to every node (a broadcast candidate).
-    replicated: bool = False
     # Whether loads check string widths (staging tables take text as delivered).
     check_widths: bool = True
 
@@ -105,7 +103,6 @@ ARTISTS = TableSpec(
     not_null=("artist_id", "name"),
     key=("artist_id",),
     sort_key=("name",),
-    replicated=True,
 )
 
 SONGS = TableSpec(
@@ -116,7 +113,6 @@ SONGS = TableSpec(
     key=("song_id",),
     references=(ForeignKey("artist_id", "artists", "artist_id"),),
     sort_key=("title", "year"),
-    replicated=True,
 )
 
 TIME = TableSpec(
@@ -136,7 +132,6 @@ USERS = TableSpec(
     widths={"gender": 1, "level": 4},
     key=("user_id",),
     sort_key=("last_name", "first_name", "gender", "level"),
-    replicated=True,
 )
 
 # The five star tables in load order (dimensions before the fact that references them).

@@ -1,31 +1,34 @@
 """A warehouse of Parquet tables below one root folder, loaded only with validated batches.
 
-Each table lives in ``<root>/<name>``. A load never touches the target before the batch is
-known to be good:
+A table is a series of versions. Data files are written once, into a folder of their own that is
+never written again, and a version is published by adding one small marker below
+``<root>/_versions/<name>`` that names its folders. Readers take the newest marker, so a load
+that fails at any point leaves the table as it was:
 
-1. the batch is computed once and written to ``<root>/_batches/<name>`` (sorted by the
-   table's sort key, so the table's files hold disjoint key ranges for data skipping);
+1. the batch is written to a new folder, sorted by the table's sort key (so files hold disjoint
+   key ranges for data skipping);
 2. the written batch is checked against the table spec (NOT NULL columns and byte widths);
-3. only a clean batch is copied into the target, by mode:
+3. a clean batch is published, by mode:
 
    * ``replace``: the table becomes exactly the batch (an empty batch empties it);
    * ``replace_if_nonempty``: as replace, but an empty batch leaves the table alone;
-   * ``append``: the batch rows are added to the old rows;
+   * ``append``: the batch's folder joins those of the last version;
    * ``upsert``: old rows whose key appears in the batch are dropped, the batch added.
 
-A rejected batch stays in ``_batches`` for inspection and the target keeps its rows. The
-final copy is a plain file rewrite, not a transaction: a crash during it is repaired by
-rerunning the load, which is idempotent. One writer per warehouse is assumed.
+A load may carry a ``batch_id``; a batch that was published before is not loaded again, which
+makes replays after a failure harmless. Folders of old versions stay until an operator removes
+them. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans.quality import validate
@@ -33,6 +36,9 @@ from encore.tables import ALL_TABLES, TableSpec
 
 log = logging.getLogger(__name__)
 
+# One published version: its number, its folders below the root, and the batch that made it.
+_MARKER = "version long, folders array<string>, batch_id string"
+
 MODES = ("replace", "replace_if_nonempty", "append", "upsert")
 
 
@@ -52,6 +58,8 @@ class LoadResult:
     batch_rows: int
     # (column, problem, rows) for every constraint the batch breaks.
     violations: list[tuple[str, str, int]] = field(default_factory=list)
+    # The batch as written, loaded or not; None for a batch that was loaded before.
+    batch: DataFrame | None = field(default=None, repr=False)
 
     def raise_if_rejected(self) -> None:
         if self.violations:
@@ -92,32 +100,54 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def exists(self, name: str) -> bool:
+    def _versions(self, name: str) -> DataFrame:
+        path = f"{self.root}/_versions/{name}"
         try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
+            return self.spark.read.schema(_MARKER).parquet(path)
         except AnalysisException:
-            return False
+            return self.spark.createDataFrame([], _MARKER)
+
+    def _newest(self, name: str) -> Row | None:
+        return self._versions(name).orderBy(F.desc("version")).first()
+
+    def write_aside(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
+        """Write ``df`` into a new folder of the table, seen by nobody until it is published;
+        returns the folder, relative to the root."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        return folder
+
+    def read_folder(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{folder}")
+
+    def publish(self, name: str, folders: Sequence[str], batch_id: str | None = None) -> None:
+        """Make ``folders`` the table's rows."""
+        newest = self._newest(name)
+        marker = (newest.version + 1 if newest else 1, list(folders), batch_id)
+        self.spark.createDataFrame([marker], _MARKER).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_versions/{name}"
+        )
+
+    def exists(self, name: str) -> bool:
+        return self._newest(name) is not None
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's rows; an absent table reads as empty."""
-        if not self.exists(spec.name):
+        newest = self._newest(spec.name)
+        if newest is None or not newest.folders:
             return self.spark.createDataFrame([], spec.schema)
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec.name))
+        paths = [f"{self.root}/{folder}" for folder in newest.folders]
+        return self.spark.read.schema(spec.schema).parquet(*paths)
 
-    def read_path(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read_table(self, name: str) -> DataFrame:
+        """The rows of a table that was written with ``write_table``."""
+        return self.read_folder(self._newest(name).folders[0])
 
     def create_tables(self, specs: Iterable[TableSpec] = ALL_TABLES) -> list[str]:
         """Create every absent table empty; existing tables are left as they are."""
-        created = []
-        for spec in specs:
-            if not self.exists(spec.name):
-                self.spark.createDataFrame([], spec.schema).write.parquet(self.path(spec.name))
-                created.append(spec.name)
+        created = [spec.name for spec in specs if not self.exists(spec.name)]
+        for name in created:
+            self.publish(name, [])
         return created
 
     def register_views(self, specs: Iterable[TableSpec] = ALL_TABLES) -> list[str]:
@@ -136,20 +166,13 @@ class Warehouse:
 
     def clear(self, spec: TableSpec) -> None:
         """Remove every row of the table and keep its schema."""
-        self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(
-            self.path(spec.name)
-        )
-
-    def write_table(self, name: str, df: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Write a side table (quarantine, report) and return it read back."""
-        df.write.mode(mode).parquet(self.path(name))
-        return self.read_path(name)
+        self.publish(spec.name, [])
 
-    def _stage_batch(self, spec: TableSpec, batch: DataFrame) -> DataFrame:
-        """Write the batch aside, sorted by the table's sort key, and return it read back."""
-        rows = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema])
-        write_sorted(rows, spec).write.mode("overwrite").parquet(self.path(f"_batches/{spec.name}"))
-        return self.spark.read.schema(spec.schema).parquet(self.path(f"_batches/{spec.name}"))
+    def write_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a side table (quarantine, report) and return it read back."""
+        folder = self.write_aside(name, df)
+        self.publish(name, [folder])
+        return self.read_folder(folder)
 
     def load(
         self,
@@ -157,47 +180,45 @@ class Warehouse:
         batch: DataFrame,
         mode: str = "replace",
         key: Sequence[str] | None = None,
+        batch_id: str | None = None,
     ) -> LoadResult:
         """Validate ``batch`` and load it into the table in ``mode`` (see the module doc).
 
         Returns what happened; a rejected batch leaves the table untouched. ``upsert`` uses
-        ``key`` (default: the spec's key).
+        ``key`` (default: the spec's key). A ``batch_id`` published before is left out.
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-        staged = self._stage_batch(spec, batch)
+        if batch_id is not None and not self._versions(spec.name).where(F.col("batch_id") == batch_id).isEmpty():
+            log.info("batch %s of %s was loaded before", batch_id, spec.name)
+            return LoadResult(spec.name, mode, False, 0)
+        rows = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema])
+        folder = self.write_aside(spec.name, write_sorted(rows, spec))
+        staged = self.spark.read.schema(spec.schema).parquet(f"{self.root}/{folder}")
         # One aggregation over the written batch. (Observed metrics during the write would
         # save this pass, but once a session has used them Spark cannot ship ML models that
         # keep a training summary, so they are avoided.)
-        rows, violations = validate(staged, spec)
+        count, violations = validate(staged, spec)
         if violations:
             log.warning("load of %s rejected: %s", spec.name, violations)
-            return LoadResult(spec.name, mode, False, rows, violations)
-        target = self.path(spec.name)
-        if mode == "replace":
-            staged.write.mode("overwrite").parquet(target)
-        elif rows == 0:
+            return LoadResult(spec.name, mode, False, count, violations, staged)
+        if count == 0 and mode != "replace":
             log.info("empty batch for %s in mode %s: table unchanged", spec.name, mode)
-            return LoadResult(spec.name, mode, False, 0)
-        elif mode == "replace_if_nonempty":
-            staged.write.mode("overwrite").parquet(target)
-        elif mode == "append":
-            staged.write.mode("append").parquet(target)
-        else:
+            return LoadResult(spec.name, mode, False, 0, batch=staged)
+        folders = [folder]
+        newest = self._newest(spec.name)
+        if mode == "append" and newest:
+            folders = [*newest.folders, folder]
+        elif mode == "upsert":
             keys = list(key or spec.key)
             if not keys:
                 raise ValueError(f"upsert into {spec.name} needs a key")
-            old = self.read(spec)
-            kept = old.join(staged.select(*keys).distinct(), keys, "left_anti")
-            merged_path = self.path(f"_batches/{spec.name}_merged")
-            write_sorted(kept.unionByName(staged), spec).write.mode("overwrite").parquet(
-                merged_path
-            )
-            self.spark.read.schema(spec.schema).parquet(merged_path).write.mode(
-                "overwrite"
-            ).parquet(target)
-        log.info("loaded %d rows into %s (%s)", rows, spec.name, mode)
-        return LoadResult(spec.name, mode, True, rows)
+            kept = self.read(spec).join(staged.select(*keys).distinct(), keys, "left_anti")
+            merged = kept.select(*spec.columns).unionByName(staged)
+            folders = [self.write_aside(spec.name, write_sorted(merged, spec))]
+        self.publish(spec.name, folders, batch_id)
+        log.info("loaded %d rows into %s (%s)", count, spec.name, mode)
+        return LoadResult(spec.name, mode, True, count, batch=staged)
 
     def load_or_raise(self, spec: TableSpec, batch: DataFrame, mode: str = "replace",
                       key: Sequence[str] | None = None) -> LoadResult:

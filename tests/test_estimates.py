@@ -82,17 +82,21 @@ def test_stratified_sample_laws(events):
 
 
 def test_validation_reports_match_staging(spark, scratch):
+    """The reports list exactly what staging puts into quarantine."""
     source = os.path.join(data_dir(), "sf0.01")
     lines = spark.read.parquet(os.path.join(source, "log_files.parquet")).select("path", "line_no", "line")
     files = spark.read.parquet(os.path.join(source, "song_files.parquet")).select("path", "body")
     from encore.warehouse import Warehouse
 
     wh = Warehouse(spark, scratch)
-    bad_lines = {(r.path, r.line_no) for r in staging.log_line_problems(wh, lines).collect()}
-    parsed = staging.parse_log_lines(lines).filter("reason IS NOT NULL").collect()
-    assert bad_lines == {(r.path, r.line_no) for r in parsed} and bad_lines
-    bad_files = {r.path for r in staging.song_file_problems(wh, files).collect()}
-    assert bad_files == {r.path for r in staging.parse_song_files(files).filter("reason IS NOT NULL").collect()}
+    staging.stage_log(wh, lines)
+    staging.stage_songs(wh, files)
+    bad_lines = sorted(map(str, staging.log_line_problems(lines).toDF("p", "n", "r", "c").collect()))
+    quarantine = wh.read_table("staging_events_quarantine").toDF("p", "n", "r", "c")
+    assert bad_lines == sorted(map(str, quarantine.collect())) and bad_lines
+    bad_files = sorted(map(str, staging.song_file_problems(files).toDF("p", "r", "c").collect()))
+    quarantine = wh.read_table("staging_songs_quarantine").toDF("p", "r", "c")
+    assert bad_files == sorted(map(str, quarantine.collect())) and bad_files
 
 
 def test_sorted_fact_files_hold_disjoint_ranges(spark):
@@ -104,11 +108,11 @@ def test_sorted_fact_files_hold_disjoint_ranges(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     events, catalog = star.log_and_catalog(spark, source)
-    assert sum(r.rows for r in ranges) == star.build_star(events, catalog, versions="longest").songplays.count()
+    assert sum(r.rows for r in ranges) == star.build_star(events, catalog).songplays.count()
     spans = sorted((r.min_start_time, r.max_start_time) for r in ranges)
     assert len(spans) > 1
     for (_, hi), (lo, _) in zip(spans, spans[1:]):
-        assert hi <= lo
+        assert hi < lo
 
 
 def test_statement_over_the_star(spark):

@@ -153,11 +153,11 @@ def test_refresh_twice_gives_the_same_tables(spark, scratch):
     wh = Warehouse(spark, scratch)
     first = normalise(staging.refresh_star(wh, lines, files).collect())
     names = ("staging_events", "staging_songs", "artists", "songs", "time", "users")
-    tables = {n: normalise(wh.read_path(n).collect()) for n in names if wh.exists(n)}
+    tables = {n: normalise(wh.read_table(n).collect()) for n in names if wh.exists(n)}
     second = normalise(staging.refresh_star(wh, lines, files).collect())
     assert first == second
     for n, rows in tables.items():
-        assert normalise(wh.read_path(n).collect()) == rows
+        assert normalise(wh.read_table(n).collect()) == rows
 
 
 def test_session_time_zone_changes_nothing(spark):
@@ -192,3 +192,64 @@ def test_insert_by_position_and_clear(spark, scratch):
     wh.load(KV, spark.createDataFrame([(1, "a")], KV.schema), "replace")
     wh.clear(KV)
     assert wh.read(KV).count() == 0 and wh.read(KV).columns == ["k", "v"]
+
+
+@pytest.mark.parametrize("mode", ["replace", "replace_if_nonempty", "append", "upsert"])
+def test_failed_load_keeps_old_rows_and_can_be_repeated(spark, scratch, monkeypatch, mode):
+    """The load fails at its last step; the table keeps its rows, and a rerun completes it."""
+    wh = Warehouse(spark, scratch)
+    old = [(n, "a") for n in range(100)]
+    wh.load(KV, spark.createDataFrame(old, KV.schema), "replace")
+    batch = spark.createDataFrame([(0, "x"), (200, "y")], KV.schema)
+
+    def fail(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(wh, "publish", fail)
+        with pytest.raises(OSError):
+            wh.load(KV, batch, mode, batch_id="b1")
+    assert table(wh) == old
+    for _ in range(2):  # the second run is a replay of a batch already published
+        wh.load(KV, batch, mode, batch_id="b1")
+    want = {"append": [*old, (0, "x"), (200, "y")], "upsert": [(0, "x"), *old[1:], (200, "y")]}
+    assert table(wh) == sorted(want.get(mode, [(0, "x"), (200, "y")]))
+
+
+def test_tables_are_created_once_and_registered(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    assert wh.create_tables([KV]) == ["kv"] and wh.create_tables([KV]) == []
+    wh.load(KV, spark.createDataFrame([(1, "a")], KV.schema), "append")
+    assert wh.register_views([KV]) == ["kv"]
+    assert spark.sql("SELECT v FROM kv").first().v == "a"
+    wh.drop_views([KV])
+    assert not spark.catalog.tableExists("kv")
+
+
+def test_load_from_query_text(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    rows = {"source_rows": spark.createDataFrame([("a", 1), ("toolong", 2), ("b", None)], "x string, y int")}
+    loaded = loads.load_query(wh, KV, "SELECT x, y AS other FROM source_rows", rows, ["v", "k"])
+    assert [tuple(r) for r in loaded.collect()] == [(1, "a")]
+    assert wh.read_table("kv_rejected").count() == 2
+    with pytest.raises(ValueError):
+        loads.load_query(wh, KV, "SELECT x FROM source_rows", rows, ["v", "k"])
+    assert table(wh) == [(1, "a")]
+
+
+def test_clock_hours_ignore_the_session_zone(spark):
+    """New York skips 02:00 to 03:00 on 2021-03-14; plays then keep their UTC hour."""
+    from encore.plans import listening
+
+    ms = [1615689000000, 1615692600000]  # 02:30 and 03:30 UTC that day
+    base = events_df(spark).limit(1).drop("ts")
+    events = base.crossJoin(spark.createDataFrame([(m,) for m in ms], "ts long"))
+    jobs = [listening.plays_per_hour, listening.weekday_hour_plays, listening.retention_cohorts]
+    before = [sorted(map(tuple, job(events).collect())) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [sorted(map(tuple, job(events).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert [r[0].hour for r in before[0]] == [2, 3]

@@ -84,6 +84,17 @@ def test_forecast_back_test(spark):
     assert abs(predicted - actual) / actual < 0.25
 
 
+def test_forecast_follows_a_quiet_last_day(spark):
+    rows = [(f"2021-03-{d:02d} {h:02d}:00:00", 10 if d < 9 else 1) for d in range(1, 10) for h in range(24)]
+    hourly = spark.createDataFrame(rows, "hour string, plays long").select(
+        F.col("hour").cast("timestamp_ntz"), F.to_date("hour").alias("day"),
+        F.substring("hour", 12, 2).cast("int").alias("hour_of_day"), "plays",
+    )
+    forecast = models.forecast_next_day(hourly).collect()
+    assert {str(r.hour.date()) for r in forecast} == {"2021-03-10"}
+    assert all(abs(r.history_mean - 9) < 1e-9 for r in forecast)
+
+
 def test_transitions_do_not_depend_on_the_bucket_size(spark):
     events = spark.read.parquet(os.path.join(data_dir(), "sf0.01", "listen_events.parquet"))
     plays = events.filter("auth = 'Logged In' AND length > 0").select("sessionId", "itemInSession", "ts", "artist")

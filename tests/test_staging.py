@@ -92,7 +92,7 @@ def test_log_lines_match_strict_parse(spark, source, scratch):
     got = [_canon(tuple(r)) for r in staging.stage_log(wh, lines).collect()]
     key = lambda r: tuple((v is None, repr(v)) for v in r)
     assert sorted(got, key=key) == sorted(want_rows, key=key)
-    quarantined = {(r.path, r.line_no) for r in wh.read_path("staging_events_quarantine").collect()}
+    quarantined = {(r.path, r.line_no) for r in wh.read_table("staging_events_quarantine").collect()}
     assert quarantined == want_bad
     assert want_bad, "the raw log is known to hold bad lines"
 
@@ -111,7 +111,7 @@ def test_song_files_match_strict_parse(spark, source, scratch):
     got = [_canon(tuple(r)) for r in staging.stage_songs(wh, files).collect()]
     key = lambda r: tuple((v is None, repr(v)) for v in r)
     assert sorted(got, key=key) == sorted(want_rows, key=key)
-    assert {r.path for r in wh.read_path("staging_songs_quarantine").collect()} == want_bad
+    assert {r.path for r in wh.read_table("staging_songs_quarantine").collect()} == want_bad
 
 
 # Records below are made up for the test.
@@ -119,14 +119,21 @@ EDGE_LINES = [
     ('{"userId": 7, "auth": "Logged In"}', (7, "Logged In")),
     ('{"userId": "39", "auth": "A"}', (39, "A")),
     ('{"userId": "", "auth": "B"}', (None, "B")),
-    ('{"userId": "x", "auth": "C"}', "bad"),
-    ('{"userId": 3.5, "auth": "D"}', "bad"),
-    ('{"userId": true, "auth": "E"}', "bad"),
-    ('{"userId": 1, "auth": "F"}{"userId": 2}', "bad"),
-    ('{"userId": 1, "auth": "G"}]', "bad"),
-    ('{"userId": 1, "auth": "H"}}', "bad"),
-    ('{"userId": 1, "auth": "I"', "bad"),
-    ('[{"userId": 1}]', "bad"),
+    ('{"userId": "x", "auth": "C"}', ["bad_value", "userId"]),
+    ('{"userId": 3.5, "auth": "D"}', ["bad_value", "userId"]),
+    ('{"userId": true, "auth": "E"}', ["bad_value", "userId"]),
+    ('{"length": "NaN"}', ["bad_value", "length"]),
+    ('{"length": "Infinity"}', ["bad_value", "length"]),
+    ('{"length": "12d"}', ["bad_value", "length"]),
+    ('{"auth": {"a": 1}, "userId": "x"}', ["bad_value", "auth"]),
+    ('{"auth": "{not an object}"}', (None, "{not an object}")),
+    ('{"userId": 1, "auth": "F"}{"userId": 2}', ["not_json", None]),
+    ('{"userId": 1, "auth": "G"}]', ["not_json", None]),
+    ('{"userId": 1, "auth": "H"}}', ["not_json", None]),
+    ('{"userId": 1, "auth": "I"', ["not_json", None]),
+    ('{"userId": 1}, {"userId": 2}', ["not_json", None]),
+    ('[{"userId": 1}]', ["not_object", None]),
+    ('12', ["not_object", None]),
     ('{"userId": null, "Auth": "x", "extra": 1}', (None, None)),
     ('{"auth": "caf\\u00e9"}', (None, "café")),
 ]
@@ -140,8 +147,8 @@ def test_parser_edge_cases(spark, scratch):
     assert 99 not in parsed
     for i, (_, want) in enumerate(EDGE_LINES):
         r = parsed[i + 1]
-        if want == "bad":
-            assert r.reason is not None, EDGE_LINES[i]
+        if isinstance(want, list):
+            assert [r.reason, r.bad_column] == want, EDGE_LINES[i]
         else:
             assert r.reason is None and (r.userId, r.auth) == want, EDGE_LINES[i]
 
