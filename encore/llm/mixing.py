@@ -72,19 +72,19 @@ def mix_sources(
     """
     sizes = written(source_sizes(docs), "source-sizes")
     rates = target_rates(sizes, tempered_weights(sizes) if weights is None else weights, epochs)
-    rates = written(rates.select(F.struct("source", "rate").alias("_rate")), "source-rates")
+    rates = written(rates, "source-rates")
     # The upper 53 bits of the hash make a uniform number in [0, 1).
     u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) * F.lit(2.0**-53)
-    counted = docs.join(rates, F.col("source").eqNullSafe(F.col("_rate.source"))).select(
-        *docs.columns, _copies(u, F.col("_rate.rate")).alias("_copies")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), u.alias("u"))
+    counted = whole.join(rates, F.col("doc.source").eqNullSafe(F.col("source"))).select(
+        "doc", _copies("u", "rate").alias("copies")
     )
-    copies = counted.where("_copies > 0").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
+    copies = counted.where("copies > 0").select(
+        "doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
     )
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "_copy")
     return (
-        copies.withColumn("_place", place)
-        .repartition("_place")
-        .sortWithinPartitions("_place")
-        .select(docs.columns)
+        copies.select("doc", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "copy").alias("place"))
+        .repartition("place")
+        .sortWithinPartitions("place")
+        .select("doc.*")
     )

@@ -81,7 +81,9 @@ def pack(docs: DataFrame, ranks: bytes, longest: int = 2048, end_id: int = 1) ->
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Few documents at a time, so that a task holds few token ids.
+        parts = (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500))
+        for batch in parts:
             doc_ids, starts, totals, pieces = [], [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = np.array(token_ids(shared.value, text.as_py()) + [end_id], "<u4")

@@ -26,7 +26,7 @@ MAX_LABELLED = 8192
 PASSES = 0.7
 _BLOCK = 1 << 16
 _PAIR_CELL = ((np.arange(65536, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(54)).astype(np.int64)
-_DOCS_PER_BLOCK = 1024
+_DOCS_PER_BLOCK = 256
 
 
 def text_counts(text: str) -> np.ndarray:
@@ -114,7 +114,7 @@ def fit_neighbours(
     values, vectors = np.linalg.eigh((x * scale).T @ (x * scale))
     basis = vectors[:, np.argsort(values)[::-1][:dimensions]].astype(np.float32)
     return NeighbourModel(
-        scale, basis, _unit(x * scale @ basis), rows["label"].to_numpy(), neighbours, sharpness
+        scale, basis, _unit(x * scale @ basis), rows["label"].to_numpy().astype(np.float32), neighbours, sharpness
     )
 
 
