@@ -4,7 +4,7 @@ A snapshot keeps one row per distinct text (its SHA-256 digest, the largest docu
 number of copies), dealt into hash buckets, and one static binary-fuse filter per bucket. A new
 batch is first grouped by itself; its distinct digests then pass the filters, which turn away
 almost every text the snapshot has never seen, and only the rest join the snapshot's exact
-buckets, where the texts themselves are compared.
+buckets, where the digests are compared byte by byte. Texts are read once and never moved.
 """
 
 from __future__ import annotations
@@ -24,12 +24,10 @@ BUCKET_ROWS = 100_000
 
 @dataclass(frozen=True)
 class Snapshot:
-    """groups: (bucket, key, digest, keep_id, copies); filters: (bucket, filter);
-    texts: the documents the snapshot was made of."""
+    """groups: (bucket, key, digest, keep_id, copies); filters: (bucket, filter)."""
 
     groups: DataFrame
     filters: DataFrame
-    texts: DataFrame
     buckets: int
 
 
@@ -51,9 +49,8 @@ def _bucket(buckets: int):
     return F.pmod(F.col("key"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def take_snapshot(ids: DataFrame, texts: DataFrame) -> Snapshot:
-    """Freeze a set of digested documents. ``ids`` is the result of ``digests``; ``texts`` has
-    their (doc_id, text)."""
+def take_snapshot(ids: DataFrame) -> Snapshot:
+    """Freeze a set of digested documents (a result of ``digests``)."""
     distinct = written(
         _groups(ids).withColumn("key", F.xxhash64("digest")), "snapshot-groups"
     )
@@ -67,7 +64,7 @@ def take_snapshot(ids: DataFrame, texts: DataFrame) -> Snapshot:
     filters = groups.select("bucket", "key").groupBy("bucket").applyInPandas(
         build, "bucket int, filter binary"
     )
-    return Snapshot(groups, written(filters, "snapshot-filters"), texts, buckets)
+    return Snapshot(groups, written(filters, "snapshot-filters"), buckets)
 
 
 def _screen(batch_groups: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -97,7 +94,7 @@ def _screen(batch_groups: DataFrame, snapshot: Snapshot) -> DataFrame:
     )
 
 
-def merge_batch(ids: DataFrame, texts: DataFrame, snapshot: Snapshot) -> DataFrame:
+def merge_batch(ids: DataFrame, snapshot: Snapshot) -> DataFrame:
     """(digest, keep_id, copies) of every text found more than once in snapshot and batch.
 
     The batch's own copies are grouped first, so a text with millions of copies is one row by
@@ -105,29 +102,20 @@ def merge_batch(ids: DataFrame, texts: DataFrame, snapshot: Snapshot) -> DataFra
     """
     batch = written(_groups(ids), "batch-groups")
     seen = written(_screen(batch, snapshot), "batch-positives")
-    matched = written(
-        batch.join(seen, "digest").join(
-            snapshot.groups.select(
-                "digest", F.col("keep_id").alias("old_id"), F.col("copies").alias("old_copies")
-            ),
+    # All 32 bytes of the digests decide, of which the filters saw 8.
+    exact = snapshot.groups.select(
+        "digest", F.col("keep_id").alias("old_id"), F.col("copies").alias("old_copies")
+    )
+    both = written(
+        batch.join(seen, "digest")
+        .join(exact, "digest")
+        .select(
             "digest",
+            F.greatest("keep_id", "old_id").alias("keep_id"),
+            (F.col("copies") + F.col("old_copies")).alias("copies"),
         ),
-        "batch-matches",
-    )
-    # Byte check, once per matched text: the batch's own copy against the snapshot's.
-    new_text = texts.select(F.col("doc_id").alias("keep_id"), F.col("text").alias("new_text"))
-    old_text = snapshot.texts.select(F.col("doc_id").alias("old_id"), F.col("text").alias("old_text"))
-    same = (
-        matched.join(new_text, "keep_id")
-        .join(old_text, "old_id")
-        .where(F.coalesce("new_text", F.lit("")) == F.coalesce("old_text", F.lit("")))
-        .groupBy("digest")
-        .agg(
-            F.max(F.greatest("keep_id", "old_id")).alias("keep_id"),
-            F.max(F.col("copies") + F.col("old_copies")).alias("copies"),
-        )
+        "merged-groups",
     )
-    both = written(same, "merged-groups")
     old = snapshot.groups.select("digest", "keep_id", "copies")
     alone = batch.unionByName(old).where("copies > 1").join(both, "digest", "left_anti")
     return both.unionByName(alone)
@@ -143,11 +131,9 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     kept if it is the group's largest. An empty table gives an empty result, and other columns
     are ignored.
     """
-    texts = docs.select("doc_id", "text")
     first = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    ids = written(digests(texts).withColumn("first", first), "digests")
-    snapshot = take_snapshot(ids.where("first"), texts.where(first))
-    repeated = written(merge_batch(ids.where("not first"), texts.where(~first), snapshot), "repeated")
+    ids = written(digests(docs).withColumn("first", first), "digests")
+    repeated = written(merge_batch(ids.where("not first"), take_snapshot(ids.where("first"))), "repeated")
     keep = F.coalesce("keep_id", "doc_id")
     return ids.join(repeated, "digest", "left").select(
         "doc_id",

@@ -27,7 +27,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-_NATIONAL = re.compile(r"(?<![0-9+(])\(?0?[0-9]{2,4}\)?[ -][0-9]{3,4}[ -][0-9]{3,5}(?![0-9])")
+_NATIONAL = re.compile(r"(?<![0-9+(])(?<![0-9][ -])\(?0?[0-9]{2,4}\)?[ -][0-9]{3,4}[ -][0-9]{3,5}(?![ -]?[0-9])")
 #: Words near a weak span that make it likelier.
 CONTEXT = {
     "iban": {"iban", "account", "bank", "konto", "cuenta", "compte"},
