@@ -66,5 +66,5 @@ def page_rank(
         ranks = new.select("node", "dangling", F.col("new_rank").alias("rank"))
         dangling_mass = stats["dangling_mass"] or 0.0
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iter} iterations")
