@@ -4,7 +4,7 @@ A snapshot keeps one row per distinct text (its SHA-256 digest, the largest docu
 number of copies), dealt into hash buckets, and one static binary-fuse filter per bucket. A new
 batch is first grouped by itself; its distinct digests then pass the filters, which turn away
 almost every text the snapshot has never seen, and only the rest join the snapshot's exact
-buckets, where the digests are compared byte by byte. Texts are read once and never moved.
+buckets, where the texts themselves are compared byte by byte, one of each side per digest.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm import fuse_filter
@@ -24,19 +24,22 @@ BUCKET_ROWS = 100_000
 
 @dataclass(frozen=True)
 class Snapshot:
-    """groups: (bucket, key, digest, keep_id, copies); filters: (bucket, filter)."""
+    """groups: (bucket, key, digest, keep_id, copies); filters: (bucket, filter);
+    texts: the (doc_id, text) of the documents the snapshot was made of."""
 
     groups: DataFrame
     filters: DataFrame
+    texts: DataFrame
     buckets: int
 
 
 def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, digest): the SHA-256 digest of each whole text; a null text counts as empty."""
-    return docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)).alias("digest"),
-    )
+    return docs.select(F.col(id_col).alias("doc_id"), _digest(F.col(text_col)).alias("digest"))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
 def _groups(ids: DataFrame) -> DataFrame:
@@ -49,8 +52,9 @@ def _bucket(buckets: int):
     return F.pmod(F.col("key"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def take_snapshot(ids: DataFrame) -> Snapshot:
-    """Freeze a set of digested documents (a result of ``digests``)."""
+def take_snapshot(ids: DataFrame, texts: DataFrame) -> Snapshot:
+    """Freeze a set of documents: ``ids`` is the result of ``digests``, ``texts`` has their
+    (doc_id, text)."""
     distinct = written(
         _groups(ids).withColumn("key", F.xxhash64("digest")), "snapshot-groups"
     )
@@ -64,7 +68,7 @@ def take_snapshot(ids: DataFrame) -> Snapshot:
     filters = groups.select("bucket", "key").groupBy("bucket").applyInPandas(
         build, "bucket int, filter binary"
     )
-    return Snapshot(groups, written(filters, "snapshot-filters"), buckets)
+    return Snapshot(groups, written(filters, "snapshot-filters"), texts, buckets)
 
 
 def _screen(batch_groups: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -94,25 +98,46 @@ def _screen(batch_groups: DataFrame, snapshot: Snapshot) -> DataFrame:
     )
 
 
-def merge_batch(ids: DataFrame, snapshot: Snapshot) -> DataFrame:
+def _differing(matched: DataFrame, texts: DataFrame) -> DataFrame:
+    """The matched digests whose two texts, the batch's and the snapshot's, are not the same.
+
+    Texts move once, by document id, to meet the few ids asked for; building the hash side from
+    those ids spares sorting the texts.
+    """
+    asked = matched.select("digest", F.explode(F.array("keep_id", "old_id")).alias("doc_id"))
+    found = texts.join(asked.hint("shuffle_hash"), "doc_id").select(
+        "digest", F.coalesce("text", F.lit("")).alias("text")
+    )
+    # Another row may repeat the id with another text.
+    own = found.where(_digest(F.col("text")) == F.col("digest"))
+    return own.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where(
+        "a != b"
+    ).select("digest", F.lit(True).alias("differs"))
+
+
+def merge_batch(ids: DataFrame, texts: DataFrame, snapshot: Snapshot) -> DataFrame:
     """(digest, keep_id, copies) of every text found more than once in snapshot and batch.
 
-    The batch's own copies are grouped first, so a text with millions of copies is one row by
-    the time it meets the snapshot.
+    ``ids`` is the batch's result of ``digests``, ``texts`` has its (doc_id, text). The batch's
+    own copies are grouped first, so a text with millions of copies is one row by the time it
+    meets the snapshot, and its bytes are compared once. Two texts with one digest stop the job.
     """
     batch = written(_groups(ids), "batch-groups")
     seen = written(_screen(batch, snapshot), "batch-positives")
-    # All 32 bytes of the digests decide, of which the filters saw 8.
     exact = snapshot.groups.select(
         "digest", F.col("keep_id").alias("old_id"), F.col("copies").alias("old_copies")
     )
+    matched = written(batch.join(seen, "digest").join(exact, "digest"), "batch-matches")
+    columns = ["doc_id", "text"]
+    differing = _differing(matched, texts.select(columns).unionByName(snapshot.texts.select(columns)))
+    total = F.col("copies") + F.col("old_copies")
     both = written(
-        batch.join(seen, "digest")
-        .join(exact, "digest")
-        .select(
+        matched.join(differing, "digest", "left").select(
             "digest",
             F.greatest("keep_id", "old_id").alias("keep_id"),
-            (F.col("copies") + F.col("old_copies")).alias("copies"),
+            F.when(F.col("differs"), F.raise_error(F.lit("two texts share a SHA-256 digest")))
+            .otherwise(total)
+            .alias("copies"),
         ),
         "merged-groups",
     )
@@ -133,7 +158,8 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     """
     first = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
     ids = written(digests(docs).withColumn("first", first), "digests")
-    repeated = written(merge_batch(ids.where("not first"), take_snapshot(ids.where("first"))), "repeated")
+    snapshot = take_snapshot(ids.where("first"), docs.where(first))
+    repeated = written(merge_batch(ids.where("not first"), docs.where(~first), snapshot), "repeated")
     keep = F.coalesce("keep_id", "doc_id")
     return ids.join(repeated, "digest", "left").select(
         "doc_id",

@@ -74,6 +74,21 @@ def test_exact_duplicates_match_a_dictionary(spark, odd):
     assert exact_dedup.mark_duplicates(odd.limit(0)).count() == 0
 
 
+def test_a_batch_text_is_compared_with_the_snapshots_bytes(spark, monkeypatch):
+    # A digest of one letter, so that different texts share it.
+    monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.encode(F.left(text, F.lit(1)), "utf-8"))
+
+    def merged(old, new):
+        old, new = (spark.createDataFrame([r], "doc_id long, text string") for r in (old, new))
+        snapshot = exact_dedup.take_snapshot(exact_dedup.digests(old), old)
+        return exact_dedup.merge_batch(exact_dedup.digests(new), new, snapshot).collect()
+
+    assert [tuple(r)[1:] for r in merged((1, "one"), (2, "one"))] == [(2, 2)]
+    assert merged((1, "one"), (2, "two")) == []
+    with pytest.raises(Exception, match="share a SHA-256 digest"):
+        merged((1, "one"), (2, "other"))
+
+
 def test_fuse_filters_hold_every_member():
     rng = np.random.default_rng(3)
     for n in (0, 1, 2, 50, 20_000):
