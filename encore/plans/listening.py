@@ -10,7 +10,7 @@ aggregates combine map-side, and ordered per-listener logic runs per (listener,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import (
@@ -339,6 +339,44 @@ def sessionize_by_gap(events: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFram
     ).drop("visit")
 
 
+def peak_concurrent_plays(events: DataFrame) -> DataFrame:
+    """The greatest number of songs playing at one millisecond of each UTC date with plays, and
+    the first such millisecond.
+
+    A play adds one at its start and takes one away at its end. The changes are summed per
+    millisecond first and then run per clock hour, which bounds a task's rows whatever the number
+    of plays; what plays on into an hour comes from a summary of one row per hour.
+    """
+    plays = events.filter(is_play()).select("ts", F.ceil(F.col("length") * 1000).alias("ms"))
+    day_start = F.col("ts") - F.pmod(F.col("ts"), F.lit(24 * HOUR_MS))
+
+    def moment(at: Column, change: int, starts: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(starts).alias("starts"))
+
+    # A play whose end is beyond the range of times has none. Midnight is a moment of every day
+    # with plays, for those that began before it.
+    changes = plays.select(
+        F.inline(
+            F.array(moment(F.col("ts"), 1, 1), moment(F.try_add("ts", "ms"), -1, 0), moment(day_start, 0, 0))
+        )
+    ).filter(F.col("at").isNotNull())
+    moments = changes.groupBy("at").agg(F.sum("change").alias("change"), F.sum("starts").alias("starts"))
+    moments = moments.withColumn("hour", F.col("at") - F.pmod(F.col("at"), F.lit(HOUR_MS)))
+    running = moments.withColumn("within", F.sum("change").over(Window.partitionBy("hour").orderBy("at")))
+    hours = moments.groupBy("hour").agg(F.sum("change").alias("change"))
+    before = hours.select(
+        "hour", (F.sum("change").over(Window.orderBy("hour")) - F.col("change")).alias("before")
+    )
+    playing = running.join(before, "hour").select(
+        F.to_date(epoch_ms_to_timestamp("at")).alias("day"),
+        "starts",
+        F.struct((F.col("before") + F.col("within")).alias("peak"), (-F.col("at")).alias("minus_at")).alias("p"),
+    )
+    return playing.groupBy("day").agg(F.max("p").alias("p"), F.sum("starts").alias("starts")).filter(
+        "starts > 0"
+    ).select("day", "p.peak", epoch_ms_to_timestamp(-F.col("p.minus_at")).alias("peak_at"))
+
+
 # Runnable jobs over a folder of staged tables -------------------------------------------
 
 
@@ -409,3 +447,7 @@ def run_rolling_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_sessionize_by_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessionize_by_gap(_log(spark, source_dir))
 
+
+
+def run_peak_concurrent_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return peak_concurrent_plays(_log(spark, source_dir))

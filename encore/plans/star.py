@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import calendar_parts, epoch_ms_to_second, is_play
 from encore.operators.keys import dense_keys
 from encore.operators.latest import latest_one, latest_ties
+from encore.operators.sequences import previous_in_order
 from encore.session import job_dir, read_table
 from encore.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from encore.warehouse import Warehouse
@@ -51,10 +52,9 @@ def play_events(events: DataFrame) -> DataFrame:
     )
 
 
-def artists_dim(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per distinct artist name played.
+def artist_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per distinct artist name played, not numbered yet.
 
-    ``artist_id`` numbers the names 1..n in descending binary order, a NULL name first.
     Location, latitude and longitude are maxima taken separately over the catalog rows of the
     same name, so they may come from different rows; artists only in the catalog are absent.
     """
@@ -64,10 +64,19 @@ def artists_dim(events: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max("artist_latitude").alias("latitude"),
         F.max("artist_longitude").alias("longitude"),
     )
-    named = names.join(details, names["name"] == details["artist_name"], "left").select(
+    return names.join(details, names["name"] == details["artist_name"], "left").select(
         "name", "location", "latitude", "longitude"
     )
-    return dense_keys(named, [F.col("name").desc_nulls_first()], "artist_id")
+
+
+def artist_order() -> list:
+    """Id order of the artists dimension: name descending in binary order, a NULL name first."""
+    return [F.col("name").desc_nulls_first()]
+
+
+def artists_dim(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``artist_rows`` with ``artist_id`` numbering them 1..n in ``artist_order``."""
+    return dense_keys(artist_rows(events, catalog), artist_order(), "artist_id")
 
 
 def _catalog_versions(catalog: DataFrame, versions: str) -> DataFrame:
@@ -95,14 +104,13 @@ def song_order() -> list:
     ]
 
 
-def songs_dim(
+def song_rows(
     events: DataFrame, catalog: DataFrame, artists: DataFrame, versions: str = "all"
 ) -> DataFrame:
-    """One row per played (title, artist) and matching catalog row.
+    """One row per played (title, artist) and matching catalog row, not numbered yet.
 
     A pair without a catalog match gives one row with NULL year and duration; year 0 is read
-    as unknown. ``song_id`` numbers the rows by title, artist_id, duration descending and
-    year descending, NULLs last.
+    as unknown.
     """
     pairs = play_rows(events).select(F.col("song").alias("title"), "artist").distinct()
     ids = artists.select("name", "artist_id")
@@ -110,12 +118,16 @@ def songs_dim(
         "title", "artist", "artist_id"
     )
     cat = _catalog_versions(catalog, versions)
-    rows = pairs.join(
+    return pairs.join(
         cat, (pairs["title"] == cat["c_title"]) & (pairs["artist"] == cat["c_artist"]), "left"
     ).select("title", "artist_id", "year", "duration")
-    return dense_keys(rows, song_order(), "song_id").select(
-        "song_id", "title", "artist_id", "year", "duration"
-    )
+
+
+def songs_dim(
+    events: DataFrame, catalog: DataFrame, artists: DataFrame, versions: str = "all"
+) -> DataFrame:
+    """``song_rows`` with ``song_id`` numbering them 1..n in ``song_order``, NULLs last."""
+    return dense_keys(song_rows(events, catalog, artists, versions), song_order(), "song_id")
 
 
 def time_dim(events: DataFrame) -> DataFrame:
@@ -158,6 +170,31 @@ def users_dim(events: DataFrame, ties: str = "all") -> DataFrame:
     raise ValueError(f"ties must be 'all' or 'one', not {ties!r}")
 
 
+def users_history(events: DataFrame) -> DataFrame:
+    """Each listener's details with the time span in which they held.
+
+    A version is a run of consecutive plays with equal details, in the order of ts, session,
+    position and details. ``valid_to`` is the start of the next version, NULL for the current
+    one. Runs are found per (listener, hour), so only the changes of a listener meet in one task.
+    """
+    order = ["ts", "session_id", "item_in_session", *USER_DETAILS]
+    plays = _user_plays(events).withColumn("hour", F.floor(F.col("ts") / F.lit(3_600_000)))
+    before = previous_in_order(plays, ["user_id"], order, "hour", ["ts", *USER_DETAILS])
+    differs = F.col("prev_ts").isNull()
+    for c in USER_DETAILS:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    in_order = Window.partitionBy("user_id").orderBy(*order)
+    next_start = F.lead("start_time").over(in_order)
+    return before.filter(differs).select(
+        "user_id",
+        F.row_number().over(in_order).alias("version"),
+        *USER_DETAILS,
+        F.col("start_time").alias("valid_from"),
+        next_start.alias("valid_to"),
+        next_start.isNull().alias("is_current"),
+    )
+
+
 def songplays_fact(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
     """Every play with the generated artist and song ids.
 
@@ -282,6 +319,12 @@ def run_dim_songs_longest(spark: SparkSession, source_dir: str) -> DataFrame:
     return songs_dim(events, catalog, artists_dim(events, catalog), "longest")
 
 
+def run_dim_users_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the users dimension with history as ``users_history``."""
+    wh = Warehouse(spark, job_dir(spark, "dim_users_history", source_dir))
+    return wh.write_table("users_history", users_history(read_table(spark, source_dir, "listen_events")))
+
+
 def run_fact_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
     events, catalog = log_and_catalog(spark, source_dir)
     rows = build_star(events, catalog).songplays
