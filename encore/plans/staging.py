@@ -17,10 +17,10 @@ from encore.plans.quality import STANDARD_CHECKS, run_checks
 from encore.plans.star import build_star
 from encore.plans.loads import load_star
 from encore.session import job_dir, read_table
-from encore.sources.files import below_prefix
+from encore.sources.files import below_prefix, read_log_lines, read_song_files
 from encore.sources.json_records import is_blank, parse_records
-from encore.tables import STAGING_EVENTS, STAGING_SONGS, TableSpec
-from encore.warehouse import Warehouse
+from encore.tables import ALL_TABLES, STAGING_EVENTS, STAGING_SONGS, TableSpec
+from encore.warehouse import LoadResult, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -135,26 +135,44 @@ def file_ingest_stats(lines: DataFrame) -> DataFrame:
     )
 
 
-def refresh_star(wh: Warehouse, lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The whole hourly job: stage both deliveries, build the star from the staged rows,
-    replace the five star tables (each validated first; a rejected table keeps its rows),
-    run the check suite, and return the songplays fact computed over the staged tables.
-
-    Rerunning over the same files gives the same tables and rows.
-    """
+def _refresh(wh: Warehouse, lines: DataFrame, files: DataFrame) -> dict[str, LoadResult]:
+    """Stage both deliveries, load the star built from them and run the check suite."""
     events = stage_log(wh, lines)
     catalog = stage_songs(wh, files)
-    star = build_star(events, catalog)
-    results = load_star(wh, star)
+    results = load_star(wh, build_star(events, catalog))
     for name, result in results.items():
         log.info("%s: loaded=%s rows=%d violations=%s", name, result.loaded,
                  result.batch_rows, result.violations)
-    # The fact as built, read back from its written batch.
-    fact = results["songplays"].batch
-    report, failure = run_checks(wh.spark, STANDARD_CHECKS, {"songplays": fact})
+    # The checks read the fact as built, from its written batch.
+    report, failure = run_checks(wh.spark, STANDARD_CHECKS, {"songplays": results["songplays"].batch})
     if failure is not None:
         raise failure
-    return fact
+    return results
+
+
+def refresh_star(wh: Warehouse, lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The whole hourly job: stage both deliveries, build the star from the staged rows,
+    replace the five star tables (each validated first; a rejected table keeps its rows),
+    run the check suite, and return the songplays fact computed over the staged tables.
+
+    Rerunning over the same files gives the same tables and rows.
+    """
+    return _refresh(wh, lines, files)["songplays"].batch
+
+
+def refresh_star_from_folders(wh: Warehouse, log_folder: str, song_folder: str) -> DataFrame:
+    """``refresh_star`` over the JSON files below two folders, at any depth. Returns what each of
+    the seven tables got: table_name, built_rows, loaded, table_rows."""
+    results = _refresh(wh, read_log_lines(wh.spark, log_folder), read_song_files(wh.spark, song_folder))
+    rows = []
+    for spec in ALL_TABLES:
+        held = wh.read(spec).count()
+        star_load = results.get(spec.name)
+        built, loaded = (star_load.batch_rows, star_load.loaded) if star_load else (held, True)
+        rows.append((spec.name, built, loaded, held))
+    return wh.spark.createDataFrame(
+        rows, "table_name string, built_rows bigint, loaded boolean, table_rows bigint"
+    )
 
 
 # Runnable jobs over a folder holding the raw deliveries as tables -----------------------
@@ -212,3 +230,10 @@ def run_file_ingest_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_refresh_star(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, job_dir(spark, "refresh_star", source_dir))
     return refresh_star(wh, _lines(spark, source_dir), _files(spark, source_dir))
+
+
+def run_refresh_star_from_folders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hourly job over raw JSON files: ``source_dir`` holds the folders ``log_data`` and
+    ``song_data``."""
+    wh = Warehouse(spark, job_dir(spark, "refresh_star_from_folders", source_dir))
+    return refresh_star_from_folders(wh, f"{source_dir}/log_data", f"{source_dir}/song_data")

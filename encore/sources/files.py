@@ -37,7 +37,8 @@ def read_log_lines(spark: SparkSession, folder: str, glob: str | None = "*.json"
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    lines = reader.text(folder).select(
+    # Only a line feed ends a line; a carriage return is white space to JSON.
+    lines = reader.text(folder, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),

@@ -236,3 +236,49 @@ def test_log_lines_numbered_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == sorted(want)
+
+
+def test_refresh_from_folders_reports_every_table(spark, scratch):
+    """Made-up deliveries: two plays, one bad line, one song."""
+    logs, songs = os.path.join(scratch, "log_data", "2020"), os.path.join(scratch, "song_data", "A", "B")
+    os.makedirs(logs), os.makedirs(songs)
+    play = {"auth": "Logged In", "length": 9.5, "ts": 1606780800000, "userId": "1", "sessionId": 1,
+            "itemInSession": 0, "artist": "Alpha", "song": "One", "level": "free", "firstName": "Ann",
+            "lastName": "Lee", "gender": "F", "location": "Here", "userAgent": "UA"}
+    with open(os.path.join(logs, "2020-12-01-events-000.json"), "w") as f:
+        f.write(json.dumps(play) + "\r\n{bad\n" + json.dumps(play | {"itemInSession": 1}) + "\n")
+    song = {"song_id": "s1", "artist_id": "a1", "artist_name": "Alpha", "title": "One", "year": 2001,
+            "duration": 9.5, "num_songs": 1}
+    with open(os.path.join(songs, "TR1.json"), "w") as f:
+        json.dump(song, f, indent=1)
+    want = {(name, rows, True, rows) for name, rows in [
+        ("staging_events", 2), ("staging_songs", 1), ("artists", 1), ("songs", 1), ("time", 1), ("users", 2),
+        ("songplays", 2)]}
+    for _ in range(2):
+        assert {tuple(r) for r in staging.run_refresh_star_from_folders(spark, scratch).collect()} == want
+
+
+@pytest.mark.parametrize("sizes", [[], [0], [5] * 300, [3, 0, 900, 7, 2, 60, 1, 900, 900, 4, 4, 130, 250, 9]])
+def test_packed_files_keep_their_laws(spark, scratch, sizes):
+    from encore.plans.compaction import pack_song_files, packed_ranges
+
+    least = 64
+    files = [(f"song_data/{i:04d}.json", "x" * size) for i, size in enumerate(sizes)]
+    packed = pack_song_files(Warehouse(spark, scratch), spark.createDataFrame(files, "path string, body string"), least)
+    assert sorted((r.path, r.body) for r in packed.collect()) == files
+    assert packed.select("pack").distinct().count() == len(packed.inputFiles())
+    ranges = sorted(packed_ranges(packed).collect(), key=lambda r: r.first_path)
+    assert (sum(r.files for r in ranges), sum(r.bytes for r in ranges)) == (len(sizes), sum(sizes))
+    assert all(a.last_path < b.first_path for a, b in zip(ranges, ranges[1:]))
+    assert all(r.bytes >= least for r in ranges[:-1])
+    bodies = dict(files)
+    assert all(r.bytes - len(bodies[r.last_path]) < 8 * least for r in ranges)
+
+
+def test_packed_catalog_stages_the_same_rows(spark, source, scratch):
+    from encore.plans.compaction import pack_song_files
+
+    files = spark.read.parquet(os.path.join(source, "song_files.parquet"))
+    packed = pack_song_files(Warehouse(spark, scratch), files, 4096)
+    rows = [sorted(map(repr, staging.parse_song_files(f).drop("pack").collect())) for f in (files, packed)]
+    assert rows[0] == rows[1]
