@@ -171,6 +171,11 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the copies that ``mark_duplicates`` drops; all columns stay."""
-    dropped = written(mark_duplicates(docs).where("not kept").select("doc_id"), "dropped-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the copies that ``mark_duplicates`` drops; all columns stay. A row goes by
+    its id and text, so another text under the same id stays."""
+    dropped = written(
+        mark_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy_id"), "digest"),
+        "dropped-copies",
+    )
+    copy = docs["doc_id"].eqNullSafe(dropped["copy_id"]) & (_digest(docs["text"]) == dropped["digest"])
+    return docs.join(dropped, copy, "left_anti")
