@@ -74,6 +74,14 @@ def test_exact_duplicates_match_a_dictionary(spark, odd):
     assert exact_dedup.mark_duplicates(odd.limit(0)).count() == 0
 
 
+def test_another_text_under_a_repeated_id_stays(spark):
+    rows = [(1, "a", 7), (2, "a", 7), (1, "b", 7), (None, "a", 7), (None, "c", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int")
+    kept = exact_dedup.drop_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r)[:2] for r in kept.collect()} == {(2, "a"), (1, "b"), (None, "c")}
+
+
 def test_a_batch_text_is_compared_with_the_snapshots_bytes(spark, monkeypatch):
     # A digest of one letter, so that different texts share it.
     monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.encode(F.left(text, F.lit(1)), "utf-8"))
