@@ -1,39 +1,31 @@
 """Licence notices in documents, found with built-in SQL functions alone.
 
-Texts and notice templates become sequences of hashed five-word shingles. Overlapping windows of
-a text, as long as a template asks, are sketched by MinHash, and every sketch value is a band of
-one row: a window that holds a notice agrees with its template in at least one of the bands with
-near certainty. Windows that agree are then compared exactly, by the share of the template's
-shingles they contain.
+Texts and notices become sequences of hashed four-word shingles. The notices' shingles are a small
+table that every task holds; what a text has in common with it is counted exactly, in overlapping
+windows as long as each notice asks. Licences share many passages, so a passage counts for the
+licence whose notice has most in common with the text there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHINGLE = 5
-#: Bands of one row. A window is twice as long as its template, so with 80% of the template inside
-#: their similarity is at least 0.36, and 24 bands all miss it less than once in 10,000 times.
-BANDS = 24
+from encore.llm.license_notices import NOTICES, long_notices, short_wordings
+from encore.llm.storage import written
 
-#: Short notices by licence.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
+__all__ = ["NOTICES", "find_licenses", "notice_shingles"]
+
+SHINGLE = 4
 
 
 def _shingles(text: Column) -> Column:
-    """Hashes of each five consecutive words, in order. Words are lower-cased runs of letters
-    and digits; a text with fewer than five words has no shingle."""
+    """Hashes of each four consecutive words, in order. Words are lower-cased runs of letters
+    and digits; a text with fewer than four words has no shingle."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
     def hashed(all_words: Column) -> Column:
@@ -49,73 +41,87 @@ def _shingles(text: Column) -> Column:
     return F.get(F.transform(F.array(words), hashed), 0)
 
 
-def _bands(shingles: Column) -> Column:
-    """MinHash values, each marked with its band: the shingle that comes first when all are
-    XORed with the band's number."""
-    return F.transform(
-        F.array(*(F.xxhash64(F.lit(band)) for band in range(BANDS))),
-        lambda key: F.xxhash64(key, F.array_min(F.transform(shingles, lambda s: s.bitwiseXOR(key)))),
+def _shortest(wordings: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The wordings that can be found and hold no other one of their licence."""
+    plain = {(name, f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} ") for name, text in wordings}
+    plain = sorted((x for x in plain if len(x[1].split()) >= SHINGLE), key=lambda x: (len(x[1]), x))
+    kept: list[tuple[str, str]] = []
+    for name, text in plain:
+        if not any(name == other and part in text for other, part in kept):
+            kept.append((name, text))
+    return kept
+
+
+def notice_shingles(
+    spark, notices: Iterable[tuple[str, str]], wordings: Iterable[tuple[str, str]], containment: float
+) -> DataFrame:
+    """(notice, license, least, span, size, shingle): the distinct shingles of every notice.
+    ``least`` is the share of the notice that must be found: ``containment``, but all of a short
+    wording."""
+    rows = [(*x, containment) for x in notices] + [(*x, 1.0) for x in _shortest(wordings)]
+    listed = json.dumps([dict(zip(("license", "text", "least"), x)) for x in rows])
+    texts = spark.range(0, 1, 1, 1).select(
+        F.posexplode(F.from_json(F.lit(listed), "array<struct<license string, text string, least double>>"))
     )
-
-
-def templates(spark, notices: Mapping[str, str]) -> DataFrame:
-    """(license, wanted, length, band): one row per band of each notice of five words or more."""
-    rows = F.array(*(F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, v in notices.items()))
-    return (
-        spark.range(1)
-        .select(F.inline(rows))
-        .select("license", F.array_distinct(_shingles(F.col("text"))).alias("wanted"))
-        .where(F.size("wanted") > 0)
-        .select("license", "wanted", F.size("wanted").alias("length"), F.explode(_bands(F.col("wanted"))).alias("band"))
+    cut = texts.select(F.col("pos").alias("notice"), "col.*").withColumn("all", _shingles(F.col("text")))
+    wanted = F.array_distinct("all")
+    return cut.select(
+        "notice", "license", "least", F.size("all").alias("span"), F.size(wanted).alias("size"),
+        F.explode(wanted).alias("shingle"),
     )
 
 
-def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, containment: float = 0.8) -> DataFrame:
-    """(doc_id, license, contained, first_word): each notice that a document holds at least
-    ``containment`` of, once, where most of it is found first.
-
-    Whole texts are read. Null, empty and very short texts hold nothing and give no row, nor does
-    a document without notices; repeated rows are one document; extra columns are ignored. The
-    notices are a small table that every task holds; their number and length bound it.
+def find_licenses(
+    docs: DataFrame,
+    notices: Iterable[tuple[str, str]] | None = None,
+    wordings: Iterable[tuple[str, str]] | None = None,
+    containment: float = 0.8,
+) -> DataFrame:
+    """(doc_id, license, contained, first_word): each licence of which a document holds a notice,
+    once, where most of one is found first.
+
+    ``notices`` (license, text) count from ``containment`` of them on, short ``wordings`` only when
+    whole; by default both are those of ``license_notices``. Whole texts are read. Null, empty and
+    very short texts hold nothing and give no row, nor does a document without notices; repeated
+    rows are one document; extra columns are ignored. The notices' number and length bound the
+    table that every task holds.
     """
-    spark = docs.sparkSession
-    known = templates(spark, notices)
-    facts = known.agg(
-        F.flatten(F.collect_set("wanted")).alias("any"), F.collect_set("length").alias("lengths")
-    ).first()
-    if not facts["lengths"]:
+    notices = long_notices() if notices is None else notices
+    wordings = short_wordings() if wordings is None else wordings
+    known = written(notice_shingles(docs.sparkSession, notices, wordings, containment), "notice-shingles")
+    if known.isEmpty():
         raise ValueError(f"no notice has {SHINGLE} words")
-    # A text with none of the notices' shingles can't hold 80% of one; most texts end here.
-    texts = docs.select("doc_id", _shingles(F.col("text")).alias("shingles")).where(
-        F.arrays_overlap("shingles", F.array(*(F.lit(x) for x in facts["any"])))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _shingles(F.col("text")).alias("shingles"))
+    hits = texts.select("doc_id", "text_key", F.posexplode("shingles").alias("at", "shingle")).join(
+        F.broadcast(known), "shingle"
     )
     # Windows of twice a notice's length, starting at every length: each notice lies whole in one.
-    windows = texts.select(
-        "doc_id", "shingles", F.explode(F.array(*(F.lit(n) for n in sorted(facts["lengths"])))).alias("length")
-    ).select(
-        "doc_id",
-        "length",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.size("shingles") - 1, F.col("length")),
-                lambda at: F.struct(
-                    at.alias("at"), F.slice("shingles", at + 1, 2 * F.col("length")).alias("window")
-                ),
-            )
-        ).alias("w"),
+    last = F.floor(F.col("at") / F.col("span"))
+    window = ["doc_id", "text_key", "notice", "license", "size", "least", "window"]
+    found = (
+        hits.withColumn("window", F.explode(F.array_distinct(F.array(last, F.greatest(last - 1, F.lit(0))))))
+        .groupBy(*window, "shingle")
+        .agg(F.min("at").alias("at"))
+        .groupBy(*window)
+        .agg(F.count(F.lit(1)).alias("common"), F.collect_list("at").alias("places"))
+        .where(F.col("common") >= F.col("least") * F.col("size"))
+    )
+    found = written(found, "found-notices")
+    # Each place goes to the licence with most in common; one that loses most of its places there
+    # only resembles the other.
+    place = found.select("*", F.explode("places").alias("at")).drop("places")
+    rank = F.struct("common", (F.col("common") / F.col("size")).alias("contained"), "license")
+    best = place.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.col("at").alias("spot")).agg(
+        F.max(rank)["license"].alias("winner")
     )
-    banded = windows.select("doc_id", "length", "w.at", "w.window", F.explode(_bands(F.col("w.window"))).alias("band"))
-    common = F.array_intersect("window", "wanted")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")) & (F.col("at") == F.col("spot"))
     return (
-        banded.join(F.broadcast(known), ["length", "band"])
-        .select(
-            "doc_id",
-            "license",
-            (F.size(common) / F.col("length")).alias("contained"),
-            # Where the first shingle in common stands.
-            (F.col("at") + F.array_position("window", F.get(common, 0)) - 1).alias("first_word"),
-        )
-        .where(F.col("contained") >= containment)
+        place.join(best, same)
+        .withColumn("won", (F.col("winner") == F.col("license")).cast("int"))
+        .groupBy(*window, "common")
+        .agg(F.sum("won").alias("won"), F.min("at").alias("first_word"))
+        .where(2 * F.col("won") > F.col("common"))
+        .select("doc_id", "license", (F.col("common") / F.col("size")).alias("contained"), "first_word")
         .groupBy("doc_id", "license")
         .agg(F.max(F.struct("contained", (-F.col("first_word")).alias("place"))).alias("best"))
         .select("doc_id", "license", "best.contained", (-F.col("best.place")).alias("first_word"))

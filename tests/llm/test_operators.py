@@ -19,6 +19,7 @@ from encore.llm import (
     fingerprints,
     fuse_filter,
     language_model,
+    license_notices,
     licenses,
     mixing,
     near_dedup,
@@ -243,6 +244,42 @@ def test_licence_notices(spark, odd):
     assert licenses.find_licenses(odd).count() == 0
 
 
+def test_long_and_reworded_licence_notices(spark):
+    rng = random.Random(9)
+    full = license_notices.full_texts()
+    mit = """Permission is hereby granted, free of charge, to anyone obtaining a copy of this software and
+    associated documentation files (the "Software"), to deal in the Software without restriction, including the
+    rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
+    permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
+    copyright notice and this permission notice shall be included in all copies of the Software. THE SOFTWARE IS
+    PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+    MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR
+    ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR
+    IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+    # it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation, either version {} of the License, or
+    # (at your option) any later version."""
+    cases = [
+        (mit, {"MIT"}),
+        (gpl.format(3), {"GPL-3.0"}),
+        (gpl.format(2), {"GPL-2.0"}),
+        ("Licensed under the MIT License", {"MIT"}),
+        ("this package is distributed under the terms of the MIT licence", {"MIT"}),
+        ("// SPDX-License-Identifier: Apache-2.0", {"Apache-2.0"}),
+        ("Available under the Apache 2.0 license or, at your choice, under the 3-clause BSD license",
+         {"Apache-2.0", "BSD-3-Clause"}),
+        ("You may share it under the GNU GPL v3 or later", {"GPL-3.0"}),
+        ("you need a license to drive under the terms of the general public road act", set()),
+        *((text, {name}) for name, text in full.items()),
+    ]
+    texts = [f"{words(rng, 50)} {text} {words(rng, 700)}" for text, _ in cases]
+    found = {i: set() for i in range(len(cases))}
+    for r in licenses.find_licenses(docs_of(spark, texts)).collect():
+        found[r.doc_id].add(r.license)
+    assert [found[i] for i in range(len(cases))] == [want for _, want in cases]
+
+
 def test_url_rules_and_links(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "good.net", "/en/"),
              url_filter.Rule("allow", "org", "/fr/")]
