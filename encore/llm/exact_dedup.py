@@ -171,11 +171,14 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the copies that ``mark_duplicates`` drops; all columns stay. A row goes by
-    its id and text, so another text under the same id stays."""
-    dropped = written(
-        mark_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy_id"), "digest"),
-        "dropped-copies",
-    )
-    copy = docs["doc_id"].eqNullSafe(dropped["copy_id"]) & (_digest(docs["text"]) == dropped["digest"])
-    return docs.join(dropped, copy, "left_anti")
+    """One row of ``docs`` for each text, with the largest id that has it; all columns stay. A row
+    goes by its id and text, so another text under the same id stays, and of rows that repeat
+    both one stays."""
+    rows = mark_duplicates(docs).groupBy(F.col("doc_id").alias("copy_id"), "digest", "kept").count()
+    copies = written(rows.where("not kept or count > 1"), "copies")
+    digest = _digest(docs["text"])
+    copy = docs["doc_id"].eqNullSafe(copies["copy_id"]) & (digest == copies["digest"])
+    # Only the rows that occur several times are grouped, not all texts.
+    repeated = docs.join(copies.where("kept"), copy, "left_semi")
+    one = repeated.groupBy(digest).agg(F.first(F.struct(*(docs[c] for c in docs.columns))).alias("row"))
+    return docs.join(copies, copy, "left_anti").unionByName(one.select("row.*"))

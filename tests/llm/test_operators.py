@@ -83,6 +83,13 @@ def test_another_text_under_a_repeated_id_stays(spark):
     assert {tuple(r)[:2] for r in kept.collect()} == {(2, "a"), (1, "b"), (None, "c")}
 
 
+def test_one_row_of_each_text_stays_when_rows_repeat(spark):
+    rows = [(1, "a", 7), (1, "a", 7), (2, "b", 7), (3, "b", 7), (3, "b", 7), (None, "c", 7), (None, "c", 7), (4, "d", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int")
+    kept = [tuple(r) for r in exact_dedup.drop_duplicates(docs).collect()]
+    assert len(kept) == 4 and set(kept) == {(1, "a", 7), (3, "b", 7), (None, "c", 7), (4, "d", 7)}
+
+
 def test_a_batch_text_is_compared_with_the_snapshots_bytes(spark, monkeypatch):
     # A digest of one letter, so that different texts share it.
     monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.encode(F.left(text, F.lit(1)), "utf-8"))
