@@ -59,6 +59,12 @@ def runs_for(recall: float, threshold: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(missed)))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, text_key): id and hash of the text name a row, as an id may repeat."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+
+
 def _embed(docs: DataFrame, size: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,15 +80,24 @@ def _embed(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
+                    batch["text_key"],
                     pa.array(keys, pa.int64()),
                     pa.array(counts, pa.int64()),
                     pa.ListArray.from_arrays(offsets, flat),
                 ],
-                names=["doc_id", "set_key", "n", "mins"],
+                names=["doc_id", "text_key", "set_key", "n", "mins"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(sketch, "doc_id long, set_key long, n long, mins array<int>")
+    return _texts(docs).mapInArrow(
+        sketch, "doc_id long, text_key long, set_key long, n long, mins array<int>"
+    )
+
+
+def _rows_of(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The rows whose id and text are listed in ``firsts``."""
+    named = firsts.select(F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key"))
+    return rows.join(named, same, "left_semi")
 
 
 def _children(node) -> F.Column:
@@ -95,25 +110,25 @@ def _children(node) -> F.Column:
 
 
 def _split(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(parent, doc_id, node): the members of nodes moved to the nodes' children."""
-    return members.join(sets.select("doc_id", "mins"), "doc_id").select(
-        F.col("node").alias("parent"), "doc_id", F.explode(_children(F.col("node"))).alias("node")
+    """(parent, set_key, node): the members of nodes moved to the nodes' children."""
+    return members.join(sets.select("set_key", "mins"), "set_key").select(
+        F.col("node").alias("parent"), "set_key", F.explode(_children(F.col("node"))).alias("node")
     )
 
 
 def _meeting_nodes(sets: DataFrame, runs: int) -> DataFrame:
-    """(node, blocks, doc_id): the nodes in which sets are compared, over 1 block if crowded.
+    """(node, blocks, set_key): the nodes in which sets are compared, over 1 block if crowded.
 
     A crowded node splits while that saves comparisons. Near copies of one text stay together
     in every child, so their node is left as it is.
     """
     roots = F.array(*(F.lit(run).cast("long") for run in range(runs)))
-    level = written(_split(sets.select("doc_id", F.explode(roots).alias("node")), sets), "members")
+    level = written(_split(sets.select("set_key", F.explode(roots).alias("node")), sets), "members")
     found = []
 
     def meet(nodes: DataFrame, members: DataFrame) -> None:
         blocks = F.ceil(F.col("count") / SMALL).cast("int").alias("blocks")
-        found.append(members.join(nodes, "node").select("node", blocks, "doc_id"))
+        found.append(members.join(nodes, "node").select("node", blocks, "set_key"))
 
     for depth in range(DEEPEST):
         sizes = written(level.groupBy("node").count().where("count > 1"), "node-sizes")
@@ -138,10 +153,10 @@ def _meeting_nodes(sets: DataFrame, runs: int) -> DataFrame:
 
 
 def _deal(meetings: DataFrame) -> DataFrame:
-    """Tasks of at most two blocks: (node, first, second, own, doc_id, others), where ``others``
-    lists the document's nodes, by which a pair finds the least it meets in."""
-    nodes = meetings.groupBy("doc_id").agg(F.sort_array(F.collect_set("node")).alias("others"))
-    own = F.pmod(F.xxhash64("doc_id", "node"), F.col("blocks")).cast("int")
+    """Tasks of at most two blocks: (node, first, second, own, set_key, others), where ``others``
+    lists the set's nodes, by which a pair finds the least it meets in."""
+    nodes = meetings.groupBy("set_key").agg(F.sort_array(F.collect_set("node")).alias("others"))
+    own = F.pmod(F.xxhash64("set_key", "node"), F.col("blocks")).cast("int")
     return (
         meetings.withColumn("own", own)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -150,9 +165,9 @@ def _deal(meetings: DataFrame) -> DataFrame:
             F.least("own", "block").alias("first"),
             F.greatest("own", "block").alias("second"),
             "own",
-            "doc_id",
+            "set_key",
         )
-        .join(nodes, "doc_id")
+        .join(nodes, "set_key")
     )
 
 
@@ -214,7 +229,7 @@ def _candidates(tasks: DataFrame, sets: DataFrame, threshold: float) -> DataFram
             if keep.any():
                 yield from rows.drop_columns(["n", "mins"]).filter(pa.array(keep)).to_batches()
 
-    rows = tasks.join(sets.select("doc_id", "n", "mins"), "doc_id").select(*tasks.columns, "n", "mins")
+    rows = tasks.join(sets.select("set_key", "n", "mins"), "set_key").select(*tasks.columns, "n", "mins")
     return (
         rows.repartition("node", "first", "second")
         .sortWithinPartitions("node", "first", "second")
@@ -239,28 +254,32 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _compare(tasks: DataFrame, docs: DataFrame, copies: DataFrame, threshold: float, size: int) -> DataFrame:
-    """(doc_id, links, least): per group the exact number of documents similar to each one, and
-    the least document it is connected with."""
-    ids = written(tasks.select("doc_id").distinct(), "compared")
+def _compare(tasks: DataFrame, docs: DataFrame, same: DataFrame, threshold: float, size: int) -> DataFrame:
+    """(set_key, links, least): per group the exact number of documents similar to those of each
+    set, and the least set it is connected with."""
+    compared = same.join(tasks.select("set_key").distinct(), "set_key")
+    firsts = written(
+        compared.select("set_key", "copies", "first.doc_id", F.col("first.text_key").alias("text_key")), "compared"
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t.as_py(), size).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "items"]
+                [batch["text_key"], pa.array(sets, pa.binary())], names=["text_key", "items"]
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    items = texts.join(ids, "doc_id", "left_semi").mapInArrow(cut, "doc_id long, items binary")
+    items = _rows_of(_texts(docs), firsts).mapInArrow(cut, "text_key long, items binary")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches):
+            # A row repeated with its id brings its set again.
+            rows = rows.take(np.unique(rows["set_key"].to_numpy(), return_index=True)[1])
             pairs = _own_pairs(rows)
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["items"]]
             n = np.array([len(s) for s in sets])
             both = _shared(sets)
-            ids, weight = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
+            ids, weight = rows["set_key"].to_numpy(), rows["copies"].to_numpy()
             pairs &= (both >= threshold * (n[:, None] + n - both) - 1e-6) & (ids[:, None] != ids)
             if not pairs.any():
                 continue
@@ -273,66 +292,83 @@ def _compare(tasks: DataFrame, docs: DataFrame, copies: DataFrame, threshold: fl
             linked = pairs.any(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x[linked]) for x in (ids, pairs @ weight, least)],
-                names=["doc_id", "links", "least"],
+                names=["set_key", "links", "least"],
             )
 
-    rows = tasks.join(written(items.join(copies, "doc_id"), "item-sets"), "doc_id")
+    found = items.join(firsts.select("text_key", "set_key", "copies"), "text_key").drop("text_key")
+    rows = tasks.join(written(found, "item-sets"), "set_key")
     return (
         rows.repartition("node", "first", "second")
         .sortWithinPartitions("node", "first", "second")
-        .mapInArrow(link, "doc_id long, links long, least long")
+        .mapInArrow(link, "set_key long, links long, least long")
     )
 
 
-def near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.999
-) -> DataFrame:
-    """One row per row of ``docs``: doc_id, class_id, links, and set_key.
-
-    Two documents are linked when the Jaccard similarity of their sets of ``size``-word n-grams
-    is at least ``threshold``. class_id is the least id among the documents connected by links;
-    links counts the other documents linked to this one, copies included. Words ignore the case
-    of A-Z; a text shorter than ``size`` words is one n-gram, and texts without words (null ones
-    too) have equal, empty sets and so form one class. Ids must be unique; rows that repeat an id
-    are counted as copies. Other columns are ignored; an empty table gives an empty result.
-    """
+def _classes(docs: DataFrame, threshold: float, size: int, recall: float) -> DataFrame:
+    """(doc_id, text_key, set_key, links, first): every row with the first row of its class, that
+    of least id."""
     embedded = written(_embed(docs, size), "embedded")
     # Equal sets are compared once, through the least id that has them.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     same = written(
-        embedded.groupBy("set_key", "n").agg(
-            F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")
-        ),
+        embedded.groupBy("set_key", "n").agg(F.min(row).alias("first"), F.count(F.lit(1)).alias("copies")),
         "equal-sets",
     )
-    firsts = same.select(F.col("first_id").alias("doc_id"), "copies")
     sets = written(
-        embedded.where("n > 0").dropDuplicates(["doc_id"]).join(firsts.select("doc_id"), "doc_id", "left_semi"), "sets"
+        _rows_of(embedded.where("n > 0"), same.select("first.*")).select("set_key", "n", "mins").dropDuplicates(["set_key"]),
+        "sets",
     )
     meetings = written(_meeting_nodes(sets, runs_for(recall, threshold)), "meetings")
     tasks = written(_candidates(_deal(meetings), sets, threshold), "candidates")
-    linked = written(_compare(tasks, docs, firsts, threshold, size), "links")
-    classes = components(linked.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
-    known = (
-        linked.groupBy("doc_id")
+    linked = written(_compare(tasks, docs, same, threshold, size), "links")
+    connected = components(linked.select(F.col("set_key").alias("a"), F.col("least").alias("b")))
+    known = written(
+        linked.groupBy("set_key")
         .agg(F.sum("links").alias("links"))
-        .join(classes, F.col("doc_id") == F.col("node"))
-        .select(F.col("doc_id").alias("first_id"), "links", "component")
+        .join(connected.withColumnRenamed("node", "set_key"), "set_key")
+        .join(same.select("set_key", "first"), "set_key"),
+        "linked-sets",
     )
+    least = known.groupBy("component").agg(F.min("first").alias("least"))
     groups = written(
-        same.join(known, "first_id", "left").select(
+        same.join(known.join(least, "component").select("set_key", "links", "least"), "set_key", "left").select(
             "set_key",
             "n",
-            F.coalesce("component", "first_id").alias("class_id"),
+            F.coalesce("least", "first").alias("first"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         ),
         "classes",
     )
-    return embedded.join(groups, ["set_key", "n"]).select("doc_id", "class_id", "links", "set_key")
+    return embedded.join(groups, ["set_key", "n"]).select("doc_id", "text_key", "set_key", "links", "first")
+
+
+def near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, size: int = 5, recall: float = 0.999
+) -> DataFrame:
+    """One row per row of ``docs``: doc_id, class_id, links, and set_key.
+
+    Two documents are linked when the Jaccard similarity of their sets of ``size``-word n-grams
+    is at least ``threshold``. class_id is the least id among the documents connected by links;
+    links counts the other documents linked to this one, copies included. Words ignore the case
+    of A-Z; a text shorter than ``size`` words is one n-gram, and texts without words (null ones
+    too) have equal, empty sets and so form one class. Rows that repeat an id are documents of
+    their own, so two classes may have one class_id then. Other columns are ignored; an empty table
+    gives an empty result.
+    """
+    found = _classes(docs, threshold, size, recall)
+    return found.select("doc_id", F.col("first.doc_id").alias("class_id"), "links", "set_key")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one document of each class of near duplicates, the one of least id; all
-    columns stay."""
-    marked = near_duplicates(docs, threshold)
-    dropped = written(marked.where("doc_id <> class_id").select("doc_id"), "dropped-near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    columns stay. A row goes by its id and text, so another text under the same id stays."""
+    first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    dropped = written(
+        _classes(docs, threshold, 5, 0.999)
+        .where(~first)
+        .select(F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_key")),
+        "dropped-near-copies",
+    )
+    text_key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    copy = docs["doc_id"].eqNullSafe(dropped["copy_id"]) & (text_key == dropped["copy_key"])
+    return docs.join(dropped, copy, "left_anti").select(docs.columns)

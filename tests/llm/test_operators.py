@@ -142,6 +142,16 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, small):
     assert kept.count() == len({r.class_id for r in got.values()})
 
 
+def test_near_copies_under_a_repeated_id(spark):
+    rng = random.Random(10)
+    text, clean, other = (words(rng, 120) for _ in range(3))
+    rows = [(1, text), (5, text + " edited"), (5, clean), (6, other), (6, other + " edited"), (None, text + " again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {tuple(r) for r in near_dedup.drop_near_duplicates(docs).collect()}
+    assert {(1, text), (5, clean)} < kept and len(kept) == 3
+    assert kept & {(6, other), (6, other + " edited")}
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)]
     got = {r.node: r.component for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
