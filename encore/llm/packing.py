@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+#: The token added to the vocabulary, as one id after its last rank. Texts that hold it are split there first.
+END_OF_TEXT = "<|endoftext|>"
 #: A run of white space too long for the splitting pattern's backtracking.
 _LONG_BLANK = re.compile(
     r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}"
@@ -38,13 +40,26 @@ def _encoder(ranks: bytes, pattern: str = SPLIT_PATTERN):
     pairs = (line.split() for line in ranks.splitlines() if line)
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
     return tiktoken.Encoding(
-        "corpus", pat_str=pattern, mergeable_ranks=merges, special_tokens={}
+        "corpus",
+        pat_str=pattern,
+        mergeable_ranks=merges,
+        special_tokens={END_OF_TEXT: max(merges.values()) + 1},
     )
 
 
 def token_ids(ranks: bytes, text: str) -> list[int]:
-    """The ids of a whole text. All but the last character of a white-space run always form one
-    piece, so very long runs are cut out and merged as they are."""
+    """The ids of a whole text."""
+    first, *others = text.split(END_OF_TEXT)
+    ids = _plain_ids(ranks, first)
+    for part in others:
+        ids.append(_encoder(ranks).eot_token)
+        ids += _plain_ids(ranks, part)
+    return ids
+
+
+def _plain_ids(ranks: bytes, text: str) -> list[int]:
+    """The ids of a text without added tokens. All but the last character of a white-space run
+    always form one piece, so very long runs are cut out and merged as they are."""
     encoder = _encoder(ranks)
     if len(text) < 100_000:
         return encoder.encode_ordinary(text)

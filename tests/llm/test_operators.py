@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from encore.llm import (
@@ -172,6 +173,14 @@ def test_packing_is_a_round_trip(spark, odd):
         packing.pack(odd, ranks, longest=1000)
 
 
+def test_token_ids_equal_those_of_the_full_tokenizer():
+    full = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    end, blanks = "<|endoftext|>", " " * 100_001
+    texts = ["", f"one text{end}another", f"{end}{end} a \n {end}\n", f"a{blanks}{end}{blanks}b{end}{blanks}", "<|endoftext"]
+    for text in texts:
+        assert packing.token_ids(token_ranks(), text) == full.encode(text, add_special_tokens=False).ids
+
+
 def test_mixing_reaches_the_weights(spark, odd):
     docs = docs_of(spark, ["x" * 99] * 6000, ["big"] * 5000 + ["small"] * 1000)
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0)], "source string, weight double")
