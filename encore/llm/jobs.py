@@ -17,6 +17,7 @@ from encore.llm import (
     exact_dedup,
     language_model,
     licenses,
+    line_dedup,
     mixing,
     near_dedup,
     packing,
@@ -128,3 +129,18 @@ def run_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_find_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """The licence notices that documents hold."""
     return licenses.find_licenses(read_table(spark, source_dir, "documents"))
+
+
+def run_drop_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document its number of lines, how many of them repeat other documents' lines, and a
+    digest of the text without those."""
+    docs = read_table(spark, source_dir, "documents").select(
+        "doc_id", "text", (F.length(F.regexp_replace(F.coalesce("text", F.lit("")), "[^\n]+", "")) + 1).alias("n_lines")
+    )
+    cut = line_dedup.drop_lines(docs, line_dedup.keep_bitmaps(docs))
+    return cut.select(
+        "doc_id",
+        F.col("n_lines").cast("long").alias("n_lines"),
+        "n_dropped",
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"),
+    )
