@@ -11,4 +11,4 @@ Layers:
 * ``encore.streaming``  Structured Streaming jobs over arriving files and events.
 """
 
-__version__ = "0.1.3"
+__version__ = "0.2.0"

@@ -107,3 +107,48 @@ def gap_runs(
         )
         .drop("_bucket", "_start", "_inner_run", "_first_starts", "_offset")
     )
+
+
+def latest_before(
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time: str,
+    valid_from: str,
+    order: Sequence[str],
+    carry: Sequence[str],
+    bucket,
+) -> DataFrame:
+    """Add to every row the version of its key that held at ``time``: the one with the latest
+    ``valid_from`` that is not later, then the greatest in ``order``. ``carry`` names the versions'
+    columns to add; they are NULL for a row without a key or before the first version.
+
+    ``bucket`` turns a time column into an interval that grows with it (an hour, say). Rows and
+    versions meet per (key, interval), so a key with a large share of all rows is spread; what held
+    when an interval began comes from a summary with one row per key and interval. Both inputs may
+    have any other columns; those of ``rows`` are kept.
+    """
+    version = F.struct(F.col(valid_from).alias("from"), *[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                       *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)])
+    changes = versions.select(
+        F.col(key).alias("_key"), F.col(valid_from).alias("_time"), version.alias("_version"), F.lit(None).alias("_row")
+    )
+    asked = rows.select(
+        F.col(key).alias("_key"), F.col(time).alias("_time"), F.lit(None).alias("_version"),
+        F.struct(*rows.columns).alias("_row"),
+    )
+    # Rows without a key belong nowhere, so they may be dealt by their content.
+    place = F.when(F.col("_key").isNull(), F.pmod(F.xxhash64("_row"), F.lit(1024))).otherwise(0)
+    both = changes.unionByName(asked).withColumns({"_bucket": bucket(F.col("_time")), "_place": place})
+    so_far = Window.partitionBy("_key", "_bucket", "_place").orderBy("_time", F.col("_row").isNotNull())
+    running = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = both.withColumn("_held", F.max("_version").over(running))
+    ends = both.where("_version is not null or _key is not null").groupBy("_key", "_bucket").agg(
+        F.max("_version").alias("_last")
+    )
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select("_key", "_bucket", F.max("_last").over(earlier).alias("_before"))
+    held = F.coalesce("_held", "_before")
+    return inner.where("_row is not null").join(before, ["_key", "_bucket"], "left").select(
+        "_row.*", *[held[f"c{i}"].alias(c) for i, c in enumerate(carry)]
+    )

@@ -20,7 +20,7 @@ from encore.plans.star import (
     song_rows,
     songplays_fact,
 )
-from encore.session import job_dir
+from encore.session import run_dir
 from encore.tables import ARTISTS, SONGPLAYS, SONGS
 from encore.warehouse import Warehouse
 
@@ -62,7 +62,7 @@ def run_append_star_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star from the plays before ``BATCH_FROM_MS``, add the others as a batch, and
     return the songplays."""
     events, catalog = log_and_catalog(spark, source_dir)
-    wh = Warehouse(spark, job_dir(spark, "append_star_batch", source_dir))
+    wh = Warehouse(spark, run_dir(spark, "append_star_batch", source_dir))
     append_plays(wh, events.filter(F.col("ts") < BATCH_FROM_MS), catalog, "before")
     append_plays(wh, events.filter(F.col("ts") >= BATCH_FROM_MS), catalog, "after")
     return wh.read(SONGPLAYS)

@@ -8,17 +8,18 @@ Rows breaking the users schema are left out of both and written to ``users_rejec
 
 from __future__ import annotations
 
+import functools
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans.star import build_star, log_and_catalog, users_dim
 from encore.plans.quality import split_valid
-from encore.session import job_dir, read_table
+from encore.session import job_dir, read_table, run_dir
 from encore.tables import SONGPLAYS, STAGING_EVENTS, STAR, USERS, TableSpec
-from encore.warehouse import Warehouse, insert_columns, write_sorted
+from encore.warehouse import LoadResult, Warehouse, insert_columns, write_sorted
 
 log = logging.getLogger(__name__)
 
@@ -173,7 +174,46 @@ def run_star_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_statement(spark, STAR_LEVEL_HOURS_SQL, star.tables())
 
 
-def load_star(wh: Warehouse, star) -> dict[str, object]:
-    """Load all five star tables (replace), each validated first; returns their results."""
+def load_star(wh: Warehouse, star) -> dict[str, LoadResult]:
+    """Replace the five star tables, each validated first, in one step: readers see all new tables at
+    once, and a rejected table keeps its rows. Returns their results."""
     tables = star.tables()
-    return {spec.name: wh.load(spec, tables[spec.name], "replace") for spec in STAR}
+    return wh.replace_together({spec: tables[spec.name] for spec in STAR}, strict=False)
+
+
+def publish_star(wh: Warehouse, star, batch_id: str | None = None) -> dict[str, LoadResult]:
+    """As ``load_star``, but all or nothing: ids belong to one build, so if any table is rejected all
+    five stay as they are."""
+    tables = star.tables()
+    return wh.replace_together({spec: tables[spec.name] for spec in STAR}, batch_id)
+
+
+def is_clean(spec: TableSpec = STAGING_EVENTS) -> Column:
+    """Whether a log row has every detail that the star requires, none of them over its width."""
+    details = ("artist", "song", "userId", "firstName", "lastName", "gender", "level", "location", "userAgent")
+    good = [F.col(c).isNotNull() for c in details]
+    good += [F.octet_length(c) <= spec.width(c) for c in details if spec.width(c) is not None]
+    return functools.reduce(Column.__and__, good)
+
+
+def run_publish_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the star from the log as of 2020-12-21, from the whole log with its flawed rows, and from
+    all clean rows; report what a reader finds in each table after each refresh: refresh, table_name,
+    version (the refresh its rows come from) and rows."""
+    events, catalog = log_and_catalog(spark, source_dir)
+    wh = Warehouse(spark, run_dir(spark, "publish_star", source_dir))
+    clean = events.filter(is_clean())
+    found = []
+    for number, log_rows in enumerate([clean.filter(F.col("ts") < USERS_CUTOFF_MS), events, clean], start=1):
+        publish_star(wh, build_star(log_rows, catalog), str(number))
+        tables, batches = wh.read_together(STAR), wh.batches_of(STAR)
+        found += [
+            tables[spec.name].agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(number).alias("refresh"),
+                F.lit(spec.name).alias("table_name"),
+                F.lit(int(batches.get(spec.name) or 0)).alias("version"),
+                "rows",
+            )
+            for spec in STAR
+        ]
+    return functools.reduce(DataFrame.unionByName, found)

@@ -70,9 +70,8 @@ def run_profile_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_create_star_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the tables that are missing beside the staged log and catalog, and describe all."""
-    events, catalog = log_and_catalog(spark, source_dir)
     wh = Warehouse(spark, job_dir(spark, "create_star_tables", source_dir))
-    wh.load(STAGING_EVENTS, events, "replace")
-    wh.load(STAGING_SONGS, catalog, "replace")
+    staged = {STAGING_EVENTS.name: "listen_events", STAGING_SONGS.name: "song_catalog"}
+    wh.publish_together({name: [f"{source_dir}/{table}.parquet"] for name, table in staged.items()})
     wh.create_tables()
     return describe_tables(wh)

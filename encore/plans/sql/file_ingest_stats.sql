@@ -18,7 +18,7 @@ WITH parsed AS (
         CASE WHEN json_type(j, '$."ts"') IS NULL OR json_type(j, '$."ts"') = 'NULL' THEN NULL WHEN json_type(j, '$."ts"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."ts"') AS BIGINT) WHEN json_type(j, '$."ts"') = 'VARCHAR' AND json_extract_string(j, '$."ts"') = '' THEN NULL WHEN json_type(j, '$."ts"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."ts"')) AS BIGINT) END AS "ts",
         CASE WHEN json_type(j, '$."userAgent"') IS NULL OR json_type(j, '$."userAgent"') = 'NULL' THEN NULL ELSE json_extract_string(j, '$."userAgent"') END AS "userAgent",
         CASE WHEN json_type(j, '$."userId"') IS NULL OR json_type(j, '$."userId"') = 'NULL' THEN NULL WHEN json_type(j, '$."userId"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."userId"') AS INTEGER) WHEN json_type(j, '$."userId"') = 'VARCHAR' AND json_extract_string(j, '$."userId"') = '' THEN NULL WHEN json_type(j, '$."userId"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."userId"')) AS INTEGER) END AS "userId",
-        NOT ((json_type(j, '$."artist"') IS NOT NULL AND json_type(j, '$."artist"') NOT IN ('NULL', 'VARCHAR')) OR (json_type(j, '$."auth"') IS NOT NULL AND json_type(j, '$."auth"') NOT IN ('NULL', 'VARCHAR')) OR (json_type(j, '$."firstName"') IS NOT NULL AND json_type(j, '$."firstName"') NOT IN ('NULL', 'VARCHAR')) OR (json_type(j, '$."gender"') IS NOT NULL AND json_type(j, '$."gender"') NOT IN ('NULL', 'VARCHAR')) OR (json_type(j, '$."itemInSession"') IS NOT NULL AND json_type(j, '$."itemInSession"') <> 'NULL' AND NOT (json_type(j, '$."itemInSession"') = 'VARCHAR' AND json_extract_string(j, '$."itemInSession"') = '') AND (CASE WHEN json_type(j, '$."itemInSession"') IS NULL OR json_type(j, '$."itemInSession"') = 'NULL' THEN NULL WHEN json_type(j, '$."itemInSession"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."itemInSession"') AS INTEGER) WHEN json_type(j, '$."itemInSession"') = 'VARCHAR' AND json_extract_string(j, '$."itemInSession"') = '' THEN NULL WHEN json_type(j, '$."itemInSession"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."itemInSession"')) AS INTEGER) END) IS NULL) OR (json_type(j, '$."lastName"') IS NOT NULL AND json_type(j, '$."lastName"') NOT IN ('NULL', 'VARCHAR')) OR (json_type(j, '$."length"') IS NOT NULL AND json_type(j, '$."length"') <> 'NULL' AND NOT (json_type(j, '$."length"') = 'VARCHAR' AND json_extract_string(j, '$."length"') = '') AND (CASE WHEN json_type(j, '$."length"') IS NULL OR json_type(j, '$."length"') = 'NULL' THEN NULL WHEN json_type(j, '$."length"') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(j, '$."length"') AS DOUBLE) WHEN json_type(j, '$."length"') = 'VARCHAR' AND json_extract_string(j, '$."length"') = '' THEN NULL WHEN json_type(j, '$."length"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."length"')) AS DOUBLE) END) IS NULL) OR (json_type(j, '$."level"') IS NOT NULL AND json_type(j, '$."level"') NOT IN ('NULL', 'VARCHAR')) OR (json_type(j, '$."location"') IS NOT NULL AND json_type(j, '$."location"') NOT IN ('NULL', 'VARCHAR')) OR (json_type(j, '$."method"') IS NOT NULL AND json_type(j, '$."method"') NOT IN ('NULL', 'VARCHAR')) OR (json_type(j, '$."page"') IS NOT NULL AND json_type(j, '$."page"') NOT IN ('NULL', 'VARCHAR')) OR (json_type(j, '$."registration"') IS NOT NULL AND json_type(j, '$."registration"') <> 'NULL' AND NOT (json_type(j, '$."registration"') = 'VARCHAR' AND json_extract_string(j, '$."registration"') = '') AND (CASE WHEN json_type(j, '$."registration"') IS NULL OR json_type(j, '$."registration"') = 'NULL' THEN NULL WHEN json_type(j, '$."registration"') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(j, '$."registration"') AS DOUBLE) WHEN json_type(j, '$."registration"') = 'VARCHAR' AND json_extract_string(j, '$."registration"') = '' THEN NULL WHEN json_type(j, '$."registration"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."registration"')) AS DOUBLE) END) IS NULL) OR (json_type(j, '$."sessionId"') IS NOT NULL AND json_type(j, '$."sessionId"') <> 'NULL' AND NOT (json_type(j, '$."sessionId"') = 'VARCHAR' AND json_extract_string(j, '$."sessionId"') = '') AND (CASE WHEN json_type(j, '$."sessionId"') IS NULL OR json_type(j, '$."sessionId"') = 'NULL' THEN NULL WHEN json_type(j, '$."sessionId"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."sessionId"') AS INTEGER) WHEN json_type(j, '$."sessionId"') = 'VARCHAR' AND json_extract_string(j, '$."sessionId"') = '' THEN NULL WHEN json_type(j, '$."sessionId"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."sessionId"')) AS INTEGER) END) IS NULL) OR (json_type(j, '$."song"') IS NOT NULL AND json_type(j, '$."song"') NOT IN ('NULL', 'VARCHAR')) OR (json_type(j, '$."status"') IS NOT NULL AND json_type(j, '$."status"') <> 'NULL' AND NOT (json_type(j, '$."status"') = 'VARCHAR' AND json_extract_string(j, '$."status"') = '') AND (CASE WHEN json_type(j, '$."status"') IS NULL OR json_type(j, '$."status"') = 'NULL' THEN NULL WHEN json_type(j, '$."status"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."status"') AS INTEGER) WHEN json_type(j, '$."status"') = 'VARCHAR' AND json_extract_string(j, '$."status"') = '' THEN NULL WHEN json_type(j, '$."status"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."status"')) AS INTEGER) END) IS NULL) OR (json_type(j, '$."ts"') IS NOT NULL AND json_type(j, '$."ts"') <> 'NULL' AND NOT (json_type(j, '$."ts"') = 'VARCHAR' AND json_extract_string(j, '$."ts"') = '') AND (CASE WHEN json_type(j, '$."ts"') IS NULL OR json_type(j, '$."ts"') = 'NULL' THEN NULL WHEN json_type(j, '$."ts"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."ts"') AS BIGINT) WHEN json_type(j, '$."ts"') = 'VARCHAR' AND json_extract_string(j, '$."ts"') = '' THEN NULL WHEN json_type(j, '$."ts"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."ts"')) AS BIGINT) END) IS NULL) OR (json_type(j, '$."userAgent"') IS NOT NULL AND json_type(j, '$."userAgent"') NOT IN ('NULL', 'VARCHAR')) OR (json_type(j, '$."userId"') IS NOT NULL AND json_type(j, '$."userId"') <> 'NULL' AND NOT (json_type(j, '$."userId"') = 'VARCHAR' AND json_extract_string(j, '$."userId"') = '') AND (CASE WHEN json_type(j, '$."userId"') IS NULL OR json_type(j, '$."userId"') = 'NULL' THEN NULL WHEN json_type(j, '$."userId"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."userId"') AS INTEGER) WHEN json_type(j, '$."userId"') = 'VARCHAR' AND json_extract_string(j, '$."userId"') = '' THEN NULL WHEN json_type(j, '$."userId"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."userId"')) AS INTEGER) END) IS NULL)) AS good
+        NOT ((json_type(j, '$."artist"') IS NOT NULL AND json_type(j, '$."artist"') IN ('OBJECT', 'ARRAY')) OR (json_type(j, '$."auth"') IS NOT NULL AND json_type(j, '$."auth"') IN ('OBJECT', 'ARRAY')) OR (json_type(j, '$."firstName"') IS NOT NULL AND json_type(j, '$."firstName"') IN ('OBJECT', 'ARRAY')) OR (json_type(j, '$."gender"') IS NOT NULL AND json_type(j, '$."gender"') IN ('OBJECT', 'ARRAY')) OR (json_type(j, '$."itemInSession"') IS NOT NULL AND json_type(j, '$."itemInSession"') <> 'NULL' AND NOT (json_type(j, '$."itemInSession"') = 'VARCHAR' AND json_extract_string(j, '$."itemInSession"') = '') AND (CASE WHEN json_type(j, '$."itemInSession"') IS NULL OR json_type(j, '$."itemInSession"') = 'NULL' THEN NULL WHEN json_type(j, '$."itemInSession"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."itemInSession"') AS INTEGER) WHEN json_type(j, '$."itemInSession"') = 'VARCHAR' AND json_extract_string(j, '$."itemInSession"') = '' THEN NULL WHEN json_type(j, '$."itemInSession"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."itemInSession"')) AS INTEGER) END) IS NULL) OR (json_type(j, '$."lastName"') IS NOT NULL AND json_type(j, '$."lastName"') IN ('OBJECT', 'ARRAY')) OR (json_type(j, '$."length"') IS NOT NULL AND json_type(j, '$."length"') <> 'NULL' AND NOT (json_type(j, '$."length"') = 'VARCHAR' AND json_extract_string(j, '$."length"') = '') AND (CASE WHEN json_type(j, '$."length"') IS NULL OR json_type(j, '$."length"') = 'NULL' THEN NULL WHEN json_type(j, '$."length"') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(j, '$."length"') AS DOUBLE) WHEN json_type(j, '$."length"') = 'VARCHAR' AND json_extract_string(j, '$."length"') = '' THEN NULL WHEN json_type(j, '$."length"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."length"')) AS DOUBLE) END) IS NULL) OR (json_type(j, '$."level"') IS NOT NULL AND json_type(j, '$."level"') IN ('OBJECT', 'ARRAY')) OR (json_type(j, '$."location"') IS NOT NULL AND json_type(j, '$."location"') IN ('OBJECT', 'ARRAY')) OR (json_type(j, '$."method"') IS NOT NULL AND json_type(j, '$."method"') IN ('OBJECT', 'ARRAY')) OR (json_type(j, '$."page"') IS NOT NULL AND json_type(j, '$."page"') IN ('OBJECT', 'ARRAY')) OR (json_type(j, '$."registration"') IS NOT NULL AND json_type(j, '$."registration"') <> 'NULL' AND NOT (json_type(j, '$."registration"') = 'VARCHAR' AND json_extract_string(j, '$."registration"') = '') AND (CASE WHEN json_type(j, '$."registration"') IS NULL OR json_type(j, '$."registration"') = 'NULL' THEN NULL WHEN json_type(j, '$."registration"') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(j, '$."registration"') AS DOUBLE) WHEN json_type(j, '$."registration"') = 'VARCHAR' AND json_extract_string(j, '$."registration"') = '' THEN NULL WHEN json_type(j, '$."registration"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."registration"')) AS DOUBLE) END) IS NULL) OR (json_type(j, '$."sessionId"') IS NOT NULL AND json_type(j, '$."sessionId"') <> 'NULL' AND NOT (json_type(j, '$."sessionId"') = 'VARCHAR' AND json_extract_string(j, '$."sessionId"') = '') AND (CASE WHEN json_type(j, '$."sessionId"') IS NULL OR json_type(j, '$."sessionId"') = 'NULL' THEN NULL WHEN json_type(j, '$."sessionId"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."sessionId"') AS INTEGER) WHEN json_type(j, '$."sessionId"') = 'VARCHAR' AND json_extract_string(j, '$."sessionId"') = '' THEN NULL WHEN json_type(j, '$."sessionId"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."sessionId"')) AS INTEGER) END) IS NULL) OR (json_type(j, '$."song"') IS NOT NULL AND json_type(j, '$."song"') IN ('OBJECT', 'ARRAY')) OR (json_type(j, '$."status"') IS NOT NULL AND json_type(j, '$."status"') <> 'NULL' AND NOT (json_type(j, '$."status"') = 'VARCHAR' AND json_extract_string(j, '$."status"') = '') AND (CASE WHEN json_type(j, '$."status"') IS NULL OR json_type(j, '$."status"') = 'NULL' THEN NULL WHEN json_type(j, '$."status"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."status"') AS INTEGER) WHEN json_type(j, '$."status"') = 'VARCHAR' AND json_extract_string(j, '$."status"') = '' THEN NULL WHEN json_type(j, '$."status"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."status"')) AS INTEGER) END) IS NULL) OR (json_type(j, '$."ts"') IS NOT NULL AND json_type(j, '$."ts"') <> 'NULL' AND NOT (json_type(j, '$."ts"') = 'VARCHAR' AND json_extract_string(j, '$."ts"') = '') AND (CASE WHEN json_type(j, '$."ts"') IS NULL OR json_type(j, '$."ts"') = 'NULL' THEN NULL WHEN json_type(j, '$."ts"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."ts"') AS BIGINT) WHEN json_type(j, '$."ts"') = 'VARCHAR' AND json_extract_string(j, '$."ts"') = '' THEN NULL WHEN json_type(j, '$."ts"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."ts"')) AS BIGINT) END) IS NULL) OR (json_type(j, '$."userAgent"') IS NOT NULL AND json_type(j, '$."userAgent"') IN ('OBJECT', 'ARRAY')) OR (json_type(j, '$."userId"') IS NOT NULL AND json_type(j, '$."userId"') <> 'NULL' AND NOT (json_type(j, '$."userId"') = 'VARCHAR' AND json_extract_string(j, '$."userId"') = '') AND (CASE WHEN json_type(j, '$."userId"') IS NULL OR json_type(j, '$."userId"') = 'NULL' THEN NULL WHEN json_type(j, '$."userId"') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$."userId"') AS INTEGER) WHEN json_type(j, '$."userId"') = 'VARCHAR' AND json_extract_string(j, '$."userId"') = '' THEN NULL WHEN json_type(j, '$."userId"') = 'VARCHAR' THEN TRY_CAST(trim(json_extract_string(j, '$."userId"')) AS INTEGER) END) IS NULL)) AS good
     FROM (SELECT path, line_no, line AS t, CASE WHEN CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END THEN CAST(line AS JSON) END AS j
           FROM log_files WHERE NOT regexp_full_match(line, '\s*')) raw
     WHERE j IS NOT NULL

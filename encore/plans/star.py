@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from encore.functions import calendar_parts, epoch_ms_to_second, is_play
 from encore.operators.keys import dense_keys
 from encore.operators.latest import latest_one, latest_ties
-from encore.operators.sequences import previous_in_order
+from encore.operators.sequences import latest_before, previous_in_order
 from encore.session import job_dir, read_table
 from encore.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from encore.warehouse import Warehouse
@@ -195,6 +195,18 @@ def users_history(events: DataFrame) -> DataFrame:
     )
 
 
+def songplays_with_history(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Every play with the version of its listener's details (see ``users_history``) that held at its
+    start. A play without a listener has none."""
+    plays = play_events(events).select(
+        "session_id", F.col("item_in_session").alias("songplay_id"), "start_time", "user_id"
+    )
+    return latest_before(
+        plays, history, "user_id", "start_time", "valid_from", ["version"], ["version", *USER_DETAILS],
+        lambda time: F.date_trunc("hour", time),
+    )
+
+
 def songplays_fact(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
     """Every play with the generated artist and song ids.
 
@@ -325,6 +337,12 @@ def run_dim_users_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.write_table("users_history", users_history(read_table(spark, source_dir, "listen_events")))
 
 
+def run_songplays_with_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the users dimension with history, and link every play to the details valid at its time."""
+    events = read_table(spark, source_dir, "listen_events")
+    return songplays_with_history(events, run_dim_users_history(spark, source_dir))
+
+
 def run_fact_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
     events, catalog = log_and_catalog(spark, source_dir)
     rows = build_star(events, catalog).songplays

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +50,11 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     return "/".join(parts)
 
 
+def run_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A new folder below the job's own, for a run that must start from nothing."""
+    return f"{job_dir(spark, job, source)}/{uuid.uuid4().hex}"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``source_dir`` (``<dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-

@@ -25,7 +25,6 @@ from encore.tables import TableSpec
 # A JSON string no delivered record contains; it marks the end of the parsed text.
 _SENTINEL = "\\u0001encore:end-of-record\\u0001"
 _SENTINEL_VALUE = "\u0001encore:end-of-record\u0001"
-_NESTED = "\u0001encore:nested\u0001"
 
 # A decimal number as text; Spark's own conversion would also take "NaN" and "12d".
 _DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
@@ -35,24 +34,14 @@ def _wrapped(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL}"]')))
 
 
-def _field(v: Column, key: str) -> Column:
-    path = "$[0]['" + key.replace("'", "\\'") + "']"
-    return _as_text(v, path)
-
-
-def _as_text(v: Column, path: str) -> Column:
-    """A scalar as text. An object or array gives a text that converts to no type: a mark."""
-    text = F.try_variant_get(v, path, "string")
-    kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-    nested = text.rlike(r"\A[\[{]") & kind.rlike("^(OBJECT|ARRAY)")
-    return F.when(nested, F.lit(_NESTED)).otherwise(text)
-
-
-def _path_field(v: Column, json_path: str) -> Column:
-    """The value at a JSONPath (``$['a']['b'][1]``, ``$.a``) of the record."""
+def _place(name: str, json_path: str | None) -> str:
+    """Where a column's value lies in the parsed text: a key of the record, or a JSONPath
+    (``$['a']['b'][1]``, ``$.a``)."""
+    if json_path is None:
+        return "$[0]['" + name.replace("'", "\\'") + "']"
     if not json_path.startswith("$"):
         raise ValueError(f"a JSONPath starts with '$': {json_path!r}")
-    return _as_text(v, "$[0]" + json_path[1:])
+    return "$[0]" + json_path[1:]
 
 
 def _is_whole(v: Column) -> Column:
@@ -66,13 +55,15 @@ def _is_whole(v: Column) -> Column:
     return F.coalesce(whole, F.lit(False))
 
 
-def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, bad) for one column's raw text."""
+def _typed(raw: Column, dtype: T.DataType, value: Column) -> tuple[Column, Column]:
+    """(value, bad) for one column's raw text; ``value`` is the JSON value it was read from."""
     if isinstance(dtype, T.StringType):
-        return raw, F.coalesce(raw == F.lit(_NESTED), F.lit(False))
-    value = F.when(raw.rlike(_DECIMAL), raw.try_cast(dtype))
-    bad = raw.isNotNull() & (raw != F.lit("")) & value.isNull()
-    return value.cast(dtype), bad
+        # Only text that looks like an object or array is worth a second look at its type.
+        nested = raw.rlike(r"\A[\[{]") & F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+        return raw, F.coalesce(nested, F.lit(False))
+    number = F.when(raw.rlike(_DECIMAL), raw.try_cast(dtype))
+    bad = raw.isNotNull() & (raw != F.lit("")) & number.isNull()
+    return number.cast(dtype), bad
 
 
 def parse_records(
@@ -100,19 +91,18 @@ def parse_records(
             f"{len(paths)} JSONPaths for {len(spec.schema.fields)} columns of {spec.name}"
         )
     fields = spec.schema.fields
+    places = [_place(f.name, paths and paths[i]) for i, f in enumerate(fields)]
     text = F.col(text_col)
 
     def extract(v: Column) -> Column:
-        raw = [
-            (_field(v, f.name) if paths is None else _path_field(v, paths[i])).alias(f"r{i}")
-            for i, f in enumerate(fields)
-        ]
-        return F.struct(_is_whole(v).alias("whole"), *raw)
+        raw = [F.try_variant_get(v, place, "string").alias(f"r{i}") for i, place in enumerate(places)]
+        return F.struct(_is_whole(v).alias("whole"), v.alias("parsed"), *raw)
 
     def convert(r: Column) -> Column:
         values, reasons = [], []
         for i, f in enumerate(fields):
-            value, bad = _typed(r[f"r{i}"], f.dataType)
+            json_value = F.try_variant_get(r["parsed"], places[i], "variant")
+            value, bad = _typed(r[f"r{i}"], f.dataType, json_value)
             values.append(value.alias(f.name))
             reasons.append(F.when(bad, F.lit(f.name)))
         is_object = text.rlike(r"^\s*\{")

@@ -23,7 +23,7 @@ class ForeignKey:
     parent_column: str
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     name: str
     schema: T.StructType
@@ -34,6 +34,8 @@ class TableSpec:
     sort_key: tuple[str, ...] = ()
     # Whether loads check string widths (staging tables take text as delivered).
     check_widths: bool = True
+    # Keys in one stored range of a table that is upserted by an integer key: a few hundred MB.
+    bucket_width: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -132,6 +134,7 @@ USERS = TableSpec(
     widths={"gender": 1, "level": 4},
     key=("user_id",),
     sort_key=("last_name", "first_name", "gender", "level"),
+    bucket_width=1_000_000,
 )
 
 # The five star tables in load order (dimensions before the fact that references them).

@@ -206,7 +206,7 @@ def test_failed_load_keeps_old_rows_and_can_be_repeated(spark, scratch, monkeypa
         raise OSError("made up for the test")
 
     with monkeypatch.context() as broken:
-        broken.setattr(wh, "publish", fail)
+        broken.setattr(wh, "publish_together", fail)
         with pytest.raises(OSError):
             wh.load(KV, batch, mode, batch_id="b1")
     assert table(wh) == old
