@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm import fuse_filter
+from encore.llm.screen import may_match
 from encore.llm.storage import written
 
 #: Distinct texts per filter, and screened digests per task: a few MB either way.
@@ -101,11 +102,12 @@ def _screen(batch_groups: DataFrame, snapshot: Snapshot) -> DataFrame:
 def _differing(matched: DataFrame, texts: DataFrame) -> DataFrame:
     """The matched digests whose two texts, the batch's and the snapshot's, are not the same.
 
-    Texts move once, by document id, to meet the few ids asked for; building the hash side from
-    those ids spares sorting the texts.
+    Only texts whose id may be asked for move, once; building the hash side from those ids spares
+    sorting the texts.
     """
     asked = matched.select("digest", F.explode(F.array("keep_id", "old_id")).alias("doc_id"))
-    found = texts.join(asked.hint("shuffle_hash"), "doc_id").select(
+    possible = texts.where(may_match(F.col("doc_id"), asked, F.col("doc_id")))
+    found = possible.join(asked.hint("shuffle_hash"), "doc_id").select(
         "digest", F.coalesce("text", F.lit("")).alias("text")
     )
     # Another row may repeat the id with another text.
@@ -178,7 +180,10 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     copies = written(rows.where("not kept or count > 1"), "copies")
     digest = _digest(docs["text"])
     copy = docs["doc_id"].eqNullSafe(copies["copy_id"]) & (digest == copies["digest"])
+    may_be_copy = may_match(docs["doc_id"], copies, F.col("copy_id"))
+    possible = docs.where(may_be_copy)
     # Only the rows that occur several times are grouped, not all texts.
-    repeated = docs.join(copies.where("kept"), copy, "left_semi")
+    repeated = possible.join(copies.where("kept"), copy, "left_semi")
     one = repeated.groupBy(digest).agg(F.first(F.struct(*(docs[c] for c in docs.columns))).alias("row"))
-    return docs.join(copies, copy, "left_anti").unionByName(one.select("row.*"))
+    alone = docs.where(~may_be_copy).unionByName(possible.join(copies, copy, "left_anti"))
+    return alone.unionByName(one.select("row.*"))

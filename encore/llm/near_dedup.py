@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.components import components
+from encore.llm.screen import may_match
 from encore.llm.storage import written
 from encore.llm.tokens import shingles
 
@@ -94,7 +95,9 @@ def _embed(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _rows_of(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The rows whose id and text are listed in ``firsts``."""
+    """The rows whose id and text are listed in ``firsts``; others stay out of the shuffle."""
+    row_key = F.xxhash64("doc_id", "text_key")
+    rows = rows.where(may_match(row_key, firsts, row_key))
     named = firsts.select(F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key"))
     same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key"))
     return rows.join(named, same, "left_semi")
@@ -311,13 +314,12 @@ def _classes(docs: DataFrame, threshold: float, size: int, recall: float) -> Dat
     # Equal sets are compared once, through the least id that has them.
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     same = written(
-        embedded.groupBy("set_key", "n").agg(F.min(row).alias("first"), F.count(F.lit(1)).alias("copies")),
+        embedded.groupBy("set_key", "n").agg(
+            F.min(row).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("mins").alias("mins")
+        ),
         "equal-sets",
     )
-    sets = written(
-        _rows_of(embedded.where("n > 0"), same.select("first.*")).select("set_key", "n", "mins").dropDuplicates(["set_key"]),
-        "sets",
-    )
+    sets = same.where("n > 0").select("set_key", "n", "mins")
     meetings = written(_meeting_nodes(sets, runs_for(recall, threshold)), "meetings")
     tasks = written(_candidates(_deal(meetings), sets, threshold), "candidates")
     linked = written(_compare(tasks, docs, same, threshold, size), "links")
@@ -371,4 +373,5 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     text_key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
     copy = docs["doc_id"].eqNullSafe(dropped["copy_id"]) & (text_key == dropped["copy_key"])
-    return docs.join(dropped, copy, "left_anti").select(docs.columns)
+    may_go = may_match(text_key, dropped, F.col("copy_key"))
+    return docs.where(~may_go).unionByName(docs.where(may_go).join(dropped, copy, "left_anti"))

@@ -97,8 +97,8 @@ def standard_spans(text: str) -> Iterator[Span]:
 
 
 def weak_spans(text: str, taken: list[Span]) -> Iterator[Span]:
-    """IBANs and national phone numbers outside ``taken`` whose score reaches the threshold:
-    0.4 for the pattern, 0.3 for a right checksum and 0.3 for a context word nearby."""
+    """IBANs with a right checksum, and national phone numbers, outside ``taken`` whose score reaches the
+    threshold: 0.4 for the pattern, 0.3 for the checksum and 0.3 for a context word nearby."""
     covered = bytearray(len(text)) if taken else b""
     for span in taken:
         covered[span.start : span.end] = b"1" * (span.end - span.start)
@@ -108,6 +108,8 @@ def weak_spans(text: str, taken: list[Span]) -> Iterator[Span]:
             if any(covered[start:end]):
                 continue
             valid = kind == "iban" and mod_97(found[0])
+            if kind == "iban" and not valid:
+                continue
             near = text[max(0, start - _NEAR) : start] + " " + text[end : end + _NEAR]
             told = not CONTEXT[kind].isdisjoint(re.findall(r"\w+", near.lower()))
             score = 0.4 + 0.3 * valid + 0.3 * told

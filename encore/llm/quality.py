@@ -62,7 +62,9 @@ class NeighbourModel:
         return _unit(_weighted(counts) * self.scale @ self.basis)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
-        """The share of similarity-weighted neighbour votes for label 1, per row."""
+        """The share of similarity-weighted neighbour votes for label 1, per row; a half if there are none."""
+        if not self.labels.size:
+            return np.full(len(counts), 0.5)
         likeness = self.project(counts) @ self.vectors.T
         k = min(self.neighbours, likeness.shape[1])
         near = np.argpartition(likeness, -k, axis=1)[:, -k:]
@@ -93,7 +95,8 @@ def choose_labelled(labels: DataFrame, max_labelled: int = MAX_LABELLED, seed: i
 def fit_neighbours(
     labelled: DataFrame, dimensions: int = 64, neighbours: int = 15, sharpness: float = 8.0
 ) -> NeighbourModel:
-    """Fit on (text, label) rows, a bounded table such as ``choose_labelled`` gives."""
+    """Fit on (text, label) rows, a bounded table such as ``choose_labelled`` gives. Without any, the
+    model finds every text neither good nor bad."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +109,8 @@ def fit_neighbours(
         count, "label double, counts binary"
     ).toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled documents to learn from")
+        none = np.zeros((0, dimensions), np.float32)
+        return NeighbourModel(np.ones(PAIRS + FORM, np.float32), none, none, np.zeros(0, np.float32), neighbours, sharpness)
     counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float32)
     x = _weighted(counts.reshape(rows.num_rows, -1))
     # Features spread evenly over all texts say little; rarer ones get more weight.
@@ -118,12 +122,25 @@ def fit_neighbours(
     )
 
 
-def score_quality(docs: DataFrame, model: NeighbourModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1: the neighbours' vote for label 1.
+def keep_good(docs: DataFrame, model: NeighbourModel) -> DataFrame:
+    """The rows of ``docs`` whose text passes, all columns as they were. A model that learned from nothing
+    rejects nothing."""
+    if not model.labels.size:
+        return docs
+    name = "score"
+    while name in docs.columns:
+        name += "_"
+    return score_quality(docs, model, into=name).where(F.col(name) >= PASSES).drop(name)
+
+
+def score_quality(
+    docs: DataFrame, model: NeighbourModel, text_col: str = "text", into: str = "score"
+) -> DataFrame:
+    """``docs`` with a score from 0 to 1 in the column ``into``: the neighbours' vote for label 1.
 
     Only the text counts, all of it. A null text scores as the empty text does. Every row gets a
     score of its own, repeated rows the same one; an empty table gives an empty result. A column
-    of ``docs`` called score is replaced.
+    of ``docs`` of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -136,4 +153,4 @@ def score_quality(docs: DataFrame, model: NeighbourModel, text_col: str = "text"
                 scores[at : at + len(block)] = shared.value.score(np.stack(block))
             yield pd.Series(scores)
 
-    return docs.withColumn("score", vote(F.coalesce(F.col(text_col), F.lit(""))))
+    return docs.withColumn(into, vote(F.coalesce(F.col(text_col), F.lit(""))))

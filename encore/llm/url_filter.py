@@ -76,7 +76,7 @@ def spread(pairs: DataFrame, seeds: DataFrame, damping: float, tolerance: float)
 
     ``seeds`` holds (kind, host, weight) with kind trust or distrust. Each kind starts with a mass
     of 1, dealt to its seeds by weight; a host keeps 1 - damping of what comes in and passes the rest on by its links.
-    Rounds go on until less than ``tolerance`` of the mass is on its way.
+    Rounds go on until less than ``tolerance`` of the mass is on its way and it reaches no new host.
     """
     ways = pairs.select(
         F.lit("trust").alias("kind"), F.col("a").alias("host"), F.col("b").alias("to"), "count"
@@ -89,7 +89,8 @@ def spread(pairs: DataFrame, seeds: DataFrame, damping: float, tolerance: float)
     moving = written(seeds.join(total, "kind").select("kind", "host", mass), "seed-mass")
     kept = moving.select("kind", "host", (F.col("mass") * (1 - damping)).alias("score"))
     left = 1.0
-    while left > tolerance:
+    while left > tolerance or not moving.join(reached, ["kind", "host"], "left_anti").isEmpty():
+        reached = kept.select("kind", "host").distinct()
         moving = written(
             moving.join(ways, ["kind", "host"])
             .groupBy("kind", F.col("to").alias("host"))
