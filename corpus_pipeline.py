@@ -13,15 +13,14 @@ from encore.llm.jobs import quality_model, token_ranks
 from encore.llm.mixing import mix_sources
 from encore.llm.near_dedup import drop_near_duplicates
 from encore.llm.packing import pack
-from encore.llm.quality import PASSES, score_quality
+from encore.llm.quality import keep_good
 from encore.llm.storage import written
 from encore.session import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scored = score_quality(docs, quality_model(spark, source_dir))
-    return scored.where(scored.score >= PASSES).select(docs.columns)
+    return keep_good(docs, quality_model(spark, source_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
