@@ -59,6 +59,11 @@ def artist_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
     same name, so they may come from different rows; artists only in the catalog are absent.
     """
     names = play_rows(events).select(F.col("artist").alias("name")).distinct()
+    return with_artist_details(names, catalog)
+
+
+def with_artist_details(names: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct artist names (``name``) with the maxima that the catalog has for them."""
     details = catalog.groupBy("artist_name").agg(
         F.max("artist_location").alias("location"),
         F.max("artist_latitude").alias("latitude"),
@@ -117,6 +122,11 @@ def song_rows(
     pairs = pairs.join(ids, pairs["artist"] == ids["name"], "left").select(
         "title", "artist", "artist_id"
     )
+    return with_song_versions(pairs, catalog, versions)
+
+
+def with_song_versions(pairs: DataFrame, catalog: DataFrame, versions: str = "all") -> DataFrame:
+    """Distinct (title, artist, artist_id) with the year and duration of each matching catalog row."""
     cat = _catalog_versions(catalog, versions)
     return pairs.join(
         cat, (pairs["title"] == cat["c_title"]) & (pairs["artist"] == cat["c_artist"]), "left"

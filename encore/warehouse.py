@@ -76,6 +76,15 @@ class LoadResult:
             raise LoadRejected(self.table, self.violations)
 
 
+@dataclass(frozen=True)
+class Change:
+    """Rows to take out of a table, named by the values of one column, and rows to add."""
+
+    column: str
+    gone: DataFrame
+    added: DataFrame | None = None
+
+
 def insert_columns(df: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
     """Align ``df`` to the table by position, as ``INSERT INTO t [(cols)] query`` does.
 
@@ -359,6 +368,41 @@ class Warehouse:
                 results[spec.name].loaded = True
         return results
 
+    def change_together(
+        self, changes: Mapping[TableSpec, Change], replaced: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Take rows out of several tables and add others, and replace whole side tables, in one step.
+
+        A table that only gains rows gets a new folder; one that loses rows is written anew without
+        them, and one without any change isn't touched. A row with NULL in the named column stays.
+        Nothing is validated: the tables hold what they held, and what the caller adds.
+        """
+        newest = self._newest(*[spec.name for spec in changes])
+        folders = {name: [self.write_aside(name, df)] for name, df in (replaced or {}).items()}
+        sizes = {}
+        for spec, change in changes.items():
+            old = newest.get(spec.name)
+            rows = self._rows(spec, old)
+            found = rows.join(change.gone.select(change.column).distinct(), change.column, "left_semi")
+            added = change.added.select(*spec.columns) if change.added is not None else None
+            if not found.isEmpty():
+                kept = rows.join(change.gone.select(change.column).distinct(), change.column, "left_anti")
+                kept = kept.select(*spec.columns)
+                kept = kept.unionByName(added) if added is not None else kept
+                folders[spec.name] = self._whole(spec, self._write_batch(spec, kept))
+            elif added is not None:
+                folder = self._write_batch(spec, added)
+                count = self._rows_in(spec, [folder]).count()
+                if count:
+                    folders[spec.name], sizes[spec.name] = self._appended(spec, old, folder, count)
+        if folders:
+            self.publish_together(folders, sizes=sizes)
+
+    def folders_in_use(self, names: Iterable[str]) -> list[str]:
+        """The folders that hold the tables' rows now. All else below ``<root>/<table>`` belongs to old
+        versions and rejected batches, and an operator may remove it."""
+        return sorted(self._path(folder) for row in self._newest(*names).values() for folder in row.folders)
+
     def load_or_raise(self, spec: TableSpec, batch: DataFrame, mode: str = "replace",
                       key: Sequence[str] | None = None) -> LoadResult:
         result = self.load(spec, batch, mode, key)
