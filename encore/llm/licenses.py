@@ -1,16 +1,24 @@
 """Licence notices in documents, found with built-in SQL functions alone.
 
-Texts and notices become sequences of hashed four-word shingles. The notices' shingles are a small
-table that every task holds; what a text has in common with it is counted exactly, in overlapping
-windows as long as each notice asks. Licences share many passages, so a passage counts for the
-licence whose notice has most in common with the text there.
+Texts and notices become sequences of hashed four-word shingles. Two steps find the notices:
+
+1. MinHash bands over overlapping windows fetch the notices that a text may hold. A window of eight
+   shingles starts at every word, and each band keeps the least hash of every window. Two windows
+   agree in a band with a probability equal to their likeness, so equal ones always do. With 80 % of a
+   notice's shingles left, eight in a row are untouched somewhere (a changed word costs four), so a
+   notice is fetched for certain. Shorter notices are fetched by windows of a single shingle.
+2. What a text has in common with the notices fetched for it is counted exactly, in overlapping
+   windows as long as each notice asks.
+
+Licences share many passages, so a passage counts for the licence whose notice has most in common
+with the text there.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +29,14 @@ from encore.llm.storage import written
 __all__ = ["NOTICES", "find_licenses", "notice_shingles"]
 
 SHINGLE = 4
+#: Shingles in a window, a power of two, and hashes kept of each window.
+WINDOW = 8
+BANDS = 2
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _shingles(text: Column) -> Column:
@@ -37,8 +53,25 @@ def _shingles(text: Column) -> Column:
             ),
         ).otherwise(F.array().cast("array<bigint>"))
 
-    # One bound variable, so the words are split once and not once per use.
-    return F.get(F.transform(F.array(words), hashed), 0)
+    return _bound(words, hashed)
+
+
+def _band_keys(shingles: Column) -> Column:
+    """The least hash of every window, for each band. Windows at the end may be shorter."""
+
+    def with_next(step: int) -> Callable[[Column], Column]:
+        later = lambda low: F.slice(low, 1 + step, F.size(low) + 1)
+        return lambda low: F.zip_with(low, later(low), lambda a, b: F.least(a, b))
+
+    def least(band: int) -> Column:
+        low = F.transform(shingles, lambda x: F.xxhash64(x, F.lit(band)))
+        step = 1
+        while step < WINDOW:  # the minimum of two neighbouring windows is that of one twice as long
+            low = _bound(low, with_next(step))
+            step *= 2
+        return low
+
+    return F.concat(*map(least, range(BANDS)))
 
 
 def _shortest(wordings: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
@@ -55,9 +88,9 @@ def _shortest(wordings: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
 def notice_shingles(
     spark, notices: Iterable[tuple[str, str]], wordings: Iterable[tuple[str, str]], containment: float
 ) -> DataFrame:
-    """(notice, license, least, span, size, shingle): the distinct shingles of every notice.
-    ``least`` is the share of the notice that must be found: ``containment``, but all of a short
-    wording."""
+    """(notice, license, least, span, size, shingles, keys): the distinct shingles of every notice, and
+    the window hashes that fetch it. ``least`` is the share of the notice that must be found:
+    ``containment``, but all of a short wording."""
     rows = [(*x, containment) for x in notices] + [(*x, 1.0) for x in _shortest(wordings)]
     listed = json.dumps([dict(zip(("license", "text", "least"), x)) for x in rows])
     texts = spark.range(0, 1, 1, 1).select(
@@ -65,12 +98,26 @@ def notice_shingles(
     )
     cut = texts.select(F.col("pos").alias("notice"), "col.*").withColumn("all", _shingles(F.col("text")))
     wanted = F.array_distinct("all")
-    return cut.select(
+    short = F.size("all") * F.col("least") < WINDOW
+    return cut.where(F.size("all") > 0).select(
         "notice", "license", "least", F.size("all").alias("span"), F.size(wanted).alias("size"),
-        F.explode(wanted).alias("shingle"),
+        wanted.alias("shingles"),
+        F.when(short, wanted).otherwise(F.array_distinct(_band_keys(F.col("all")))).alias("keys"),
     )
 
 
+def _fetch(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """(doc_id, shingles, keys, row) of the documents that have window hashes among ``keys``."""
+    # The notices' hashes, some ten thousand, become a constant set in the query.
+    listed = ", ".join(f"{r.key}L" for r in keys.select("key").distinct().collect())
+    cut = docs.select("doc_id", _shingles(F.col("text")).alias("shingles"))
+    hashed = cut.select("doc_id", "shingles", F.concat("shingles", _band_keys(F.col("shingles"))).alias("windows"))
+    known = F.array_distinct(F.expr(f"filter(windows, x -> x in ({listed}))"))
+    # The row number also keeps Spark from copying the hashing into the filter.
+    looked = hashed.select("doc_id", "shingles", known.alias("keys"), F.monotonically_increasing_id().alias("row"))
+    return looked.where(F.size("keys") > 0)
+
+
 def find_licenses(
     docs: DataFrame,
     notices: Iterable[tuple[str, str]] | None = None,
@@ -91,13 +138,18 @@ def find_licenses(
     known = written(notice_shingles(docs.sparkSession, notices, wordings, containment), "notice-shingles")
     if known.isEmpty():
         raise ValueError(f"no notice has {SHINGLE} words")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _shingles(F.col("text")).alias("shingles"))
-    hits = texts.select("doc_id", "text_key", F.posexplode("shingles").alias("at", "shingle")).join(
-        F.broadcast(known), "shingle"
+    keys = known.select("notice", F.explode("keys").alias("key"))
+    texts = written(_fetch(docs, keys), "texts-with-keys")
+    fetched = texts.select("row", F.explode("keys").alias("key")).join(F.broadcast(keys), "key")
+    shingles = known.select("notice", "license", "least", "span", "size", F.explode("shingles").alias("shingle"))
+    hits = (
+        texts.select("doc_id", "row", F.posexplode("shingles").alias("at", "shingle"))
+        .join(F.broadcast(shingles), "shingle")
+        .join(fetched.select("row", "notice").distinct(), ["row", "notice"])
     )
     # Windows of twice a notice's length, starting at every length: each notice lies whole in one.
     last = F.floor(F.col("at") / F.col("span"))
-    window = ["doc_id", "text_key", "notice", "license", "size", "least", "window"]
+    window = ["doc_id", "row", "notice", "license", "size", "least", "window"]
     found = (
         hits.withColumn("window", F.explode(F.array_distinct(F.array(last, F.greatest(last - 1, F.lit(0))))))
         .groupBy(*window, "shingle")
@@ -111,12 +163,9 @@ def find_licenses(
     # only resembles the other.
     place = found.select("*", F.explode("places").alias("at")).drop("places")
     rank = F.struct("common", (F.col("common") / F.col("size")).alias("contained"), "license")
-    best = place.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.col("at").alias("spot")).agg(
-        F.max(rank)["license"].alias("winner")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")) & (F.col("at") == F.col("spot"))
+    best = place.groupBy("row", "at").agg(F.max(rank)["license"].alias("winner"))
     return (
-        place.join(best, same)
+        place.join(best, ["row", "at"])
         .withColumn("won", (F.col("winner") == F.col("license")).cast("int"))
         .groupBy(*window, "common")
         .agg(F.sum("won").alias("won"), F.min("at").alias("first_word"))

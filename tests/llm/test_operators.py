@@ -306,6 +306,26 @@ def test_long_and_reworded_licence_notices(spark):
     assert [found[i] for i in range(len(cases))] == [want for _, want in cases]
 
 
+def test_damaged_notices_match_a_count_of_all_shingles(spark):
+    rng = random.Random(12)
+    # Notices made up of words of their own, so each is found by itself or not at all.
+    notices = [(f"L{n}", " ".join(f"n{n}x{k}" for k in range(size))) for n, size in enumerate([4, 7, 12, 13, 25, 60, 300])]
+    texts, want = [], set()
+    for i in range(400):
+        name, notice = rng.choice(notices)
+        own = notice.split()
+        for _ in range(rng.randrange(1 + len(own) // 12)):
+            own[rng.randrange(len(own))] = "changed"
+        text = f"{words(rng, rng.randrange(40))} {' '.join(own)} {words(rng, rng.randrange(40))}".split()
+        has = {tuple(text[k : k + 4]) for k in range(len(text) - 3)}
+        asked = {tuple(notice.split()[k : k + 4]) for k in range(len(notice.split()) - 3)}
+        if len(has & asked) >= 0.8 * len(asked):
+            want.add((i, name, len(has & asked) / len(asked)))
+        texts.append(" ".join(text))
+    got = {(r.doc_id, r.license, r.contained) for r in licenses.find_licenses(docs_of(spark, texts), notices, []).collect()}
+    assert got == want and 100 < len(want) < 390
+
+
 def test_url_rules_and_links(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "good.net", "/en/"),
              url_filter.Rule("allow", "org", "/fr/")]
