@@ -94,15 +94,6 @@ def _embed(docs: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _rows_of(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The rows whose id and text are listed in ``firsts``; others stay out of the shuffle."""
-    row_key = F.xxhash64("doc_id", "text_key")
-    rows = rows.where(may_match(row_key, firsts, row_key))
-    named = firsts.select(F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key"))
-    return rows.join(named, same, "left_semi")
-
-
 def _children(node) -> F.Column:
     """The children of a set in a node: hashes of the node, a position it picks and the value."""
     picks = [
@@ -260,19 +251,22 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
 def _compare(tasks: DataFrame, docs: DataFrame, same: DataFrame, threshold: float, size: int) -> DataFrame:
     """(set_key, links, least): per group the exact number of documents similar to those of each
     set, and the least set it is connected with."""
-    compared = same.join(tasks.select("set_key").distinct(), "set_key")
-    firsts = written(
-        compared.select("set_key", "copies", "first.doc_id", F.col("first.text_key").alias("text_key")), "compared"
-    )
+    # One text of each set is cut again. What its groups need to know is small and joined first, so
+    # the sets move twice only: to their groups' rows, and into the groups.
+    first = [F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")]
+    wanted = written(tasks.join(same.select("set_key", "copies", *first), "set_key"), "compared")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t.as_py(), size).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["text_key"], pa.array(sets, pa.binary())], names=["text_key", "items"]
+                [batch["doc_id"], batch["text_key"], pa.array(sets, pa.binary())],
+                names=["doc_id", "text_key", "items"],
             )
 
-    items = _rows_of(_texts(docs), firsts).mapInArrow(cut, "text_key long, items binary")
+    texts = _texts(docs)
+    may_count = may_match(F.xxhash64("doc_id", "text_key"), wanted, F.xxhash64("first_id", "first_key"))
+    items = texts.where(may_count).mapInArrow(cut, "doc_id long, text_key long, items binary")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches):
@@ -298,8 +292,8 @@ def _compare(tasks: DataFrame, docs: DataFrame, same: DataFrame, threshold: floa
                 names=["set_key", "links", "least"],
             )
 
-    found = items.join(firsts.select("text_key", "set_key", "copies"), "text_key").drop("text_key")
-    rows = tasks.join(written(found, "item-sets"), "set_key")
+    named = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key"))
+    rows = items.join(wanted, named).select(*tasks.columns, "copies", "items")
     return (
         rows.repartition("node", "first", "second")
         .sortWithinPartitions("node", "first", "second")
