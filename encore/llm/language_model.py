@@ -7,7 +7,9 @@ a maximum-entropy model with a factored softmax (a group of classes, then a clas
 over the previous word's class, a skip feature (the one before) and their hashed pair.
 
 Contexts are counted over the whole corpus first. Training then repeats distributed gradient
-steps over these counts, whose number is bounded by the classes and not by the corpus.
+steps over these counts, whose number is bounded by the classes and not by the corpus. After that,
+hashed features of the two words themselves (see ``word_features``) learn from the texts what the
+classes leave open: which class, and which words of it, follow a certain word.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.storage import written
 from encore.llm.tokens import words_of_all
+from encore.llm.word_features import CELL_BITS, CELLS, WordFeatures, Words, cells, learn, log_odds, table_size
 
 CLASSES = 128
 OWN = 64  # classes of a single frequent token; class 0 is the end of a text
@@ -114,7 +117,7 @@ class Vocabulary:
     frequent_n: np.ndarray
     own: np.ndarray  # sorted tokens with a class of their own
     own_class: np.ndarray
-    class_size: np.ndarray  # tokens seen + distinct ones + 1 for unknown ones, per class
+    cell_size: np.ndarray  # tokens seen + distinct ones + 1 for unknown ones, per class and cell
 
     def arrays(self) -> "Vocabulary":
         """The same without the table, to send to tasks."""
@@ -129,6 +132,7 @@ class Vocabulary:
 class LanguageModel:
     vocabulary: Vocabulary
     weights: np.ndarray
+    words: WordFeatures
 
 
 def _streams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -161,17 +165,22 @@ def count_tokens(docs: DataFrame) -> Vocabulary:
 
     parts = _texts(docs).mapInArrow(count, "token long, kind int, n long")
     counts = written(parts.groupBy("token", "kind").agg(F.sum("n").alias("n")), "token-counts")
-    kinds = counts.groupBy("kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).toArrow()
+    cell = F.shiftrightunsigned("token", 64 - CELL_BITS).cast("int")
+    kinds = (
+        counts.groupBy("kind", cell.alias("cell"))
+        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types"))
+        .toArrow()
+    )
     head = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
     tokens, kind, n = (head[c].to_numpy() for c in ("token", "kind", "n"))
     if not tokens.size:  # nothing to learn from
         tokens, kind, n = np.array([END]), np.array([0]), np.array([0])
 
-    size = np.ones(CLASSES)
-    size[OWN + kinds["kind"].to_numpy()] += kinds["n"].to_numpy() + kinds["types"].to_numpy()
+    size = np.ones((CLASSES, CELLS))
+    size[OWN + kinds["kind"].to_numpy(), kinds["cell"].to_numpy()] += kinds["n"].to_numpy() + kinds["types"].to_numpy()
     own = np.concatenate([[END], tokens[tokens != END][: OWN - 1]])
     singled = np.isin(tokens, own)
-    np.subtract.at(size, OWN + kind[singled], n[singled] + (n[singled] > 0))
+    np.subtract.at(size, (OWN + kind[singled], cells(tokens[singled])), n[singled] + (n[singled] > 0))
     order, by_token = np.argsort(own), np.argsort(tokens)
     return Vocabulary(
         counts,
@@ -185,17 +194,28 @@ def count_tokens(docs: DataFrame) -> Vocabulary:
     )
 
 
-def _contexts(classes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The two classes before each token as one number; before a text stand two ends."""
-    last = np.concatenate([[0], classes[:-1]])
+def _previous(values: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value before each token and the one before that; before a text stand two ends (0)."""
+    last = np.concatenate([[0], values[:-1]])
     before = np.concatenate([[0], last[:-1]])
     last[firsts] = 0
     before[firsts] = 0
     second = firsts + 1
-    before[second[second < classes.size]] = 0
+    before[second[second < values.size]] = 0
+    return last, before
+
+
+def _contexts(classes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The two classes before each token as one number."""
+    last, before = _previous(classes, firsts)
     return before * CLASSES + last
 
 
+def words_in_context(vocabulary: Vocabulary, tokens: np.ndarray, kinds: np.ndarray, firsts: np.ndarray) -> Words:
+    classes = vocabulary.classes(tokens, kinds)
+    return Words(tokens, classes, _contexts(classes, firsts), *_previous(tokens, firsts), classes >= OWN)
+
+
 def count_contexts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(context, class, n) over all texts; at most CLASSES**3 rows."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.arrays())
@@ -221,7 +241,8 @@ def count_contexts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def train(docs: DataFrame, rounds: int = 12, tasks: int = 3) -> LanguageModel:
-    """Learn from all texts of ``docs`` in ``rounds`` distributed gradient steps."""
+    """Learn from all texts of ``docs``: classes in ``rounds`` distributed gradient steps, then
+    the features of the words themselves."""
     vocabulary = count_tokens(docs)
     counted = written(count_contexts(docs, vocabulary), "contexts")
     # One row per context, so that a step reads little; there are CLASSES**2 at most.
@@ -255,7 +276,18 @@ def train(docs: DataFrame, rounds: int = 12, tasks: int = 3) -> LanguageModel:
         parts = stats.mapInArrow(slope, "slope binary").toArrow()["slope"].to_pylist()
         total = sum((np.frombuffer(part, np.float32) for part in parts), np.zeros(ROWS * OUTPUTS))
         ascent.step(total.reshape(ROWS, OUTPUTS) / max(vocabulary.total, 1))
-    return LanguageModel(vocabulary, ascent.weights)
+    words = WordFeatures(
+        log_odds(np.exp(class_log_probabilities(ascent.weights))),
+        log_odds(vocabulary.cell_size),
+        np.zeros(table_size(vocabulary.distinct), np.float32),
+    )
+    known = docs.sparkSession.sparkContext.broadcast(vocabulary.arrays())
+
+    def read(texts: pa.Array) -> Iterator[Words]:
+        for stream in _streams(texts):
+            yield words_in_context(known.value, *stream)
+
+    return LanguageModel(vocabulary, ascent.weights, learn(_texts(docs), words, read))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -267,24 +299,23 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows are scored alike, other columns are ignored, and an empty table gives an empty result.
     """
     vocabulary = model.vocabulary
-    table = class_log_probabilities(model.weights) / np.float32(np.log(10))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.arrays(), table))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.arrays(), model.words))
     columns = ["doc_id", "n_tokens", "n_known", "seen", "classed", "rare"]
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = shared.value
-        in_class = np.log10(known.class_size)
-        in_class[:OWN] = 0
+        known, features = shared.value
+        in_cell = np.log10(known.cell_size)
+        in_cell[:OWN] = 0
         for batch in batches:
             done = 0
             for tokens, kinds, firsts in _streams(batch["text"]):
-                classes = known.classes(tokens, kinds)
+                words = words_in_context(known, tokens, kinds, firsts)
                 at = np.minimum(np.searchsorted(known.frequent, tokens), known.frequent.size - 1)
                 hit = known.frequent[at] == tokens
                 n = np.where(hit, known.frequent_n[at], 0)
                 seen = np.log10(n + 1.0)
-                classed = table[_contexts(classes, firsts), classes] - in_class[classes]
-                classed = classed + np.where(classes < OWN, 0, seen)
+                classed = features.log_probabilities(words) / np.log(10) - in_cell[words.classes, cells(tokens)]
+                classed = classed + np.where(words.rare, seen, 0)
                 lengths = np.diff(np.append(firsts, tokens.size))
                 rare = np.concatenate([[0], np.cumsum(np.add.reduceat(~hit, firsts, dtype=np.int64))])
                 values = [
