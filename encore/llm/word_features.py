@@ -125,6 +125,15 @@ def table_size(distinct: int) -> int:
     return min(MOST, max(_SLICE, 1 << (PER_WORD * distinct - 1).bit_length()))
 
 
+def _packed(sums: np.ndarray) -> bytes:
+    """The upper halves of 32-bit floats: the whole range, to within one percent."""
+    return (sums.view(np.uint32) >> np.uint32(16)).astype(np.uint16).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return (np.frombuffer(data, np.uint16).astype(np.uint32) << np.uint32(16)).view(np.float32)
+
+
 def learn(
     docs: DataFrame, features: WordFeatures, read: Callable[[pa.Array], Iterator[Words]], parts: int = 2
 ) -> WordFeatures:
@@ -145,13 +154,13 @@ def learn(
                     shared.value.add_slopes(words, *sums)
             for at, (slope, bend) in enumerate(zip(*sums.reshape(2, slices, _SLICE))):
                 if bend.any():
-                    yield pa.RecordBatch.from_pydict({"slice": [at], "slope": [slope.tobytes()], "bend": [bend.tobytes()]})
+                    yield pa.RecordBatch.from_pydict({"slice": [at], "slope": [_packed(slope)], "bend": [_packed(bend)]})
 
         def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums: dict[int, np.ndarray] = {}
             for batch in batches:
                 for at, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                    sums[at] = sums.get(at, 0.0) + np.stack([np.frombuffer(x, np.float32) for x in row])
+                    sums[at] = sums.get(at, 0.0) + np.stack([_unpacked(x) for x in row])
             for at, (slope, bend) in sums.items():
                 step = np.clip(slope / (2 * (bend + PRIOR)), -2, 2).astype(np.float32)
                 yield pa.RecordBatch.from_pydict({"slice": [at], "step": [step.tobytes()]})
