@@ -7,6 +7,7 @@
 * ``quality`` / ``checks``: constraint checks and the check suite over the star.
 * ``listening``, ``catalog``, ``estimates``: analytics over the log and the catalog.
 * ``graphs``, ``models``: artist PageRank, churn scoring, the hourly play forecast.
+* ``recommendations``: songs that fit a listener and are new to them.
 
 ``sql/`` holds reference SQL (DuckDB dialect) stating what several jobs return; the tests
 compare the jobs with it.
