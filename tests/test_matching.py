@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from encore.operators.sequences import latest_before
-from encore.operators.similar import similar_texts
+from encore.operators.similar import similar_texts, texts_sharing_a_piece
 
 
 def edits(a, b):
@@ -46,6 +46,17 @@ def test_similar_texts_match_comparing_all_pairs(spark):
     assert similar_texts(frames[0].limit(0), frames[1]).count() == 0
 
 
+def test_texts_of_common_words_are_compared_with_few_others(spark):
+    rng = random.Random(17)
+    words = ["golden", "river", "midnight", "harbor", "velvet", "the", "falling", "(live)", "echo", "ember"]
+    texts = sorted({" ".join(rng.choice(words) for _ in range(4)) for _ in range(500)}) + ["golden river " * 40]
+    left = spark.createDataFrame([(t[:3] + t[4:],) for t in texts], "text string")
+    right = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert texts_sharing_a_piece(left, right).distinct().count() < len(texts) ** 2 / 10
+    found = {(r.left_text, r.right_text) for r in similar_texts(left, right).collect()}
+    assert found >= {(t[:3] + t[4:], t) for t in texts if len(t) > 8}
+
+
 def test_the_version_that_held(spark):
     rng = random.Random(13)
     versions = [(k, n, rng.randrange(300), f"v{n}") for k in (1, 2) for n in range(20)]
