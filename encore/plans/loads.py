@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.screen import may_match
 from encore.plans.star import build_star, log_and_catalog, users_dim
 from encore.plans.quality import split_valid
 from encore.session import job_dir, read_table, run_dir
@@ -103,11 +104,25 @@ def run_write_sorted_songplays(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def may_repeat(rows: DataFrame) -> Column:
+    """False only for rows that have no equal among ``rows``. Of every row just a 64-bit hash is moved."""
+    row = F.xxhash64(*rows.columns)
+    hashes = rows.groupBy(row.alias("row")).agg(F.count(F.lit(1)).alias("copies"))
+    return may_match(row, hashes.where("copies > 1"), F.col("row"))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a wide table with few repeats: rows that are surely single stay where they
+    lie, and only the others are shuffled."""
+    repeats = may_repeat(rows)
+    return rows.where(~repeats).unionByName(rows.where(repeats).distinct())
+
+
 def run_dedupe_log_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the staged log without exact repeated rows as ``staging_events_dedup``."""
     wh = Warehouse(spark, job_dir(spark, "dedupe_log_events", source_dir))
     events = read_table(spark, source_dir, "listen_events")
-    return wh.write_table("staging_events_dedup", events.select(*STAGING_EVENTS.columns).distinct())
+    return wh.write_table("staging_events_dedup", distinct_rows(events.select(*STAGING_EVENTS.columns)))
 
 
 def run_statement(

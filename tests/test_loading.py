@@ -253,3 +253,11 @@ def test_clock_hours_ignore_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
     assert [r[0].hour for r in before[0]] == [2, 3]
+
+
+def test_only_repeated_rows_are_shuffled_to_drop_repeats(spark):
+    rows = [(i, None if i % 3 else "a", float(i)) for i in range(2000)] + [(7, None, 7.0)] * 3 + [(None, "A", None)] * 2
+    table = spark.createDataFrame(rows, "a int, b string, c double")
+    assert 6 <= table.where(loads.may_repeat(table)).count() < 20
+    got = [tuple(r) for r in loads.distinct_rows(table).collect()]
+    assert len(got) == len(set(got)) and set(got) == set(rows)
