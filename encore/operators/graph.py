@@ -26,14 +26,16 @@ def page_rank(
     weights = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = (
-        weights.join(out, "src")
+        weights.join(out, "src", "left")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
         .checkpoint(eager=True)
     )
-    ends = weights.select(F.col("src").alias("node")).union(weights.select(F.col("dst").alias("node")))
+    # Taken from the checkpointed links, so that the edges aren't computed again.
+    sources = links.select(F.col("src").alias("node")).distinct()
     nodes = (
-        ends.distinct()
-        .join(out.select(F.col("src").alias("node"), F.lit(False).alias("_has_out")), "node", "left")
+        sources.union(links.select(F.col("dst").alias("node")))
+        .distinct()
+        .join(sources.withColumn("_has_out", F.lit(False)), "node", "left")
         .select("node", F.col("_has_out").isNull().alias("dangling"))
         .checkpoint(eager=True)
     )

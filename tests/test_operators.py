@@ -5,6 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from encore.operators.graph import page_rank
 from encore.operators.keys import dense_keys
 from encore.operators.latest import latest_one, latest_ties
 from encore.operators.sequences import gap_runs, previous_in_order
@@ -82,3 +83,17 @@ def test_latest_rows(spark, rows):
         want_one.append(max(mine, key=lambda r: (r[1], r[2])))
     assert ties == sorted(want_ties)
     assert one == sorted(want_one)
+
+
+def test_page_rank_does_not_compute_its_edges_again_for_the_nodes(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(edge):
+        read.add(1)
+        return edge
+
+    rows = [("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("c", "d", 1)]
+    edges = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "src string, dst string, weight long")
+    assert {r.node for r in page_rank(edges, tol=0.01).collect()} == set("abcd")
+    # Once for the weights and once for their sums by source.
+    assert read.value <= 2 * len(rows)
