@@ -55,10 +55,15 @@ def poisson_quantile(u: np.ndarray, rate: np.ndarray) -> np.ndarray:
 
 
 @F.pandas_udf(LongType())
-def _copies(u: pd.Series, rate: pd.Series) -> pd.Series:
+def _draw(u: pd.Series, rate: pd.Series) -> pd.Series:
     return pd.Series(poisson_quantile(u.to_numpy(), rate.to_numpy()))
 
 
+# The counts are filtered and used. Of a deterministic function Spark would make two calls for that, and
+# every task would hold two Python workers, which the executor then keeps for later stages.
+_copies = _draw.asNondeterministic()
+
+
 def mix_sources(
     docs: DataFrame, weights: DataFrame | None = None, epochs: float = 1.0, seed: int = 17
 ) -> DataFrame:

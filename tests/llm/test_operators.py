@@ -348,3 +348,9 @@ def test_url_rules_and_links(spark):
     html = '<a href="http://b.com/x">b</a><a class=q href=/local>l</a>'
     page = spark.createDataFrame([("http://a.com", html), ("u", None)], "url string, html string")
     assert [tuple(r) for r in url_filter.page_links(page).collect()] == [("http://a.com", "http://b.com/x")]
+
+
+def test_mixing_calls_python_once_a_row(spark, capsys):
+    docs = spark.createDataFrame([(i, "a b", "s") for i in range(9)], "doc_id long, text string, source string")
+    mixing.mix_sources(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
