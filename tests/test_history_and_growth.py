@@ -72,6 +72,15 @@ def test_peak_concurrent_plays(spark, source):
     assert_same(rows(listening.run_peak_concurrent_plays(spark, source)), want, "peak_concurrent_plays")
 
 
+def test_only_seconds_that_may_hold_the_peak_are_looked_into(spark):
+    # Ten plays of ten seconds start in one second, and one play in each of the next hundred minutes.
+    starts = [5_000 + i for i in range(10)] + [60_000 * i for i in range(1, 101)]
+    log = spark.createDataFrame([("Logged In", 10.0, ts) for ts in starts], "auth string, length double, ts long")
+    changes = listening._changes(log.selectExpr("ts", "bigint(length * 1000) as ms"))
+    assert rows(listening._busiest_seconds(changes)) == [(5_000, 0)]
+    assert rows(listening.peak_concurrent_plays(log)) == [(date(1970, 1, 1), 10, EPOCH + timedelta(milliseconds=5_009))]
+
+
 def test_songs_match_in_spite_of_spelling(spark, source):
     def norm(s):
         return None if s is None else " ".join(unicodedata.normalize("NFC", s).lower().split())
