@@ -155,3 +155,15 @@ def test_a_batch_grows_the_star_without_renumbering(spark, source, scratch):
     )
     ids = [r.artist_id for r in wh.read(ARTISTS).collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_listening_summary_holds_every_play_once(spark, capsys):
+    play = ("Logged In", 1.5, 1_000, 7, 1, 0, "a song", "an artist", "free")
+    schema = ("auth string, length double, ts long, userId int, sessionId int, itemInSession int, song string, "
+              "artist string, level string")
+    log = spark.createDataFrame([play, play, (*play[:4], None, 1, None, None, "paid")], schema)
+    summary = listening.user_listening_summary(log)
+    at = EPOCH + timedelta(seconds=1)
+    assert rows(summary) == [(7, 3, 1, 2, 4.5, at, at, "free")]
+    summary.explain()
+    assert "Expand" not in capsys.readouterr().out
