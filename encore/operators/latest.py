@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_ties(df: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
     """Every row whose ``time_col`` is the greatest of its key; ties are all kept.
 
-    The maximum per key is a partial (map-side combined) aggregate, and rows are joined back
-    on the key *and* the time, so even a key holding a third of all rows spreads over many
-    tasks. Rows with a NULL key or time never match and are dropped.
+    The rows are read once. Spark keeps only each task's latest rows per key before the shuffle (a rank
+    compared with a constant), so even a key holding a third of all rows moves few of them. Rows with a
+    NULL key or time are dropped.
     """
-    latest = df.groupBy(*keys).agg(F.max(time_col).alias("_latest")).select(
-        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], "_latest"
-    )
-    cond = [F.col(k) == F.col(f"_key_{i}") for i, k in enumerate(keys)]
-    cond.append(F.col(time_col) == F.col("_latest"))
-    return df.join(latest, cond, "inner").select(*df.columns)
+    known = df.dropna(subset=[*keys, time_col])
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.col(time_col).desc()))
+    return known.withColumn("_rank", rank).where("_rank = 1").select(*df.columns)
 
 
 def latest_one(

@@ -52,13 +52,20 @@ def play_events(events: DataFrame) -> DataFrame:
     )
 
 
-def artist_rows(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def played_songs(events: DataFrame) -> DataFrame:
+    """The distinct (song, artist) names of the plays."""
+    return play_rows(events).select("song", "artist").distinct()
+
+
+def artist_rows(events: DataFrame, catalog: DataFrame, played: DataFrame | None = None) -> DataFrame:
     """One row per distinct artist name played, not numbered yet.
 
     Location, latitude and longitude are maxima taken separately over the catalog rows of the
     same name, so they may come from different rows; artists only in the catalog are absent.
+    ``played``: the ``played_songs`` of the log, where they are at hand.
     """
-    names = play_rows(events).select(F.col("artist").alias("name")).distinct()
+    rows = play_rows(events) if played is None else played
+    names = rows.select(F.col("artist").alias("name")).distinct()
     return with_artist_details(names, catalog)
 
 
@@ -79,9 +86,9 @@ def artist_order() -> list:
     return [F.col("name").desc_nulls_first()]
 
 
-def artists_dim(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def artists_dim(events: DataFrame, catalog: DataFrame, played: DataFrame | None = None) -> DataFrame:
     """``artist_rows`` with ``artist_id`` numbering them 1..n in ``artist_order``."""
-    return dense_keys(artist_rows(events, catalog), artist_order(), "artist_id")
+    return dense_keys(artist_rows(events, catalog, played), artist_order(), "artist_id")
 
 
 def _catalog_versions(catalog: DataFrame, versions: str) -> DataFrame:
@@ -110,14 +117,15 @@ def song_order() -> list:
 
 
 def song_rows(
-    events: DataFrame, catalog: DataFrame, artists: DataFrame, versions: str = "all"
+    events: DataFrame, catalog: DataFrame, artists: DataFrame, versions: str = "all",
+    played: DataFrame | None = None,
 ) -> DataFrame:
     """One row per played (title, artist) and matching catalog row, not numbered yet.
 
     A pair without a catalog match gives one row with NULL year and duration; year 0 is read
     as unknown.
     """
-    pairs = play_rows(events).select(F.col("song").alias("title"), "artist").distinct()
+    pairs = (played_songs(events) if played is None else played).withColumnRenamed("song", "title")
     ids = artists.select("name", "artist_id")
     pairs = pairs.join(ids, pairs["artist"] == ids["name"], "left").select(
         "title", "artist", "artist_id"
@@ -134,10 +142,11 @@ def with_song_versions(pairs: DataFrame, catalog: DataFrame, versions: str = "al
 
 
 def songs_dim(
-    events: DataFrame, catalog: DataFrame, artists: DataFrame, versions: str = "all"
+    events: DataFrame, catalog: DataFrame, artists: DataFrame, versions: str = "all",
+    played: DataFrame | None = None,
 ) -> DataFrame:
     """``song_rows`` with ``song_id`` numbering them 1..n in ``song_order``, NULLs last."""
-    return dense_keys(song_rows(events, catalog, artists, versions), song_order(), "song_id")
+    return dense_keys(song_rows(events, catalog, artists, versions, played), song_order(), "song_id")
 
 
 def time_dim(events: DataFrame) -> DataFrame:
@@ -217,16 +226,21 @@ def songplays_with_history(events: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def songplays_fact(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
+def songplays_fact(
+    events: DataFrame, artists: DataFrame, songs: DataFrame, played: DataFrame | None = None
+) -> DataFrame:
     """Every play with the generated artist and song ids.
 
     The lookups run on the distinct (song, artist) pairs first, which gives a small mapping
-    pair -> (artist_id, song_id); the plays are then shuffled once, on both names, to join it.
+    pair -> (artist_id, song_id); the plays are then shuffled once, on both names, to join it. The
+    mapping is hashed, so the plays needn't be sorted by their names.
     A play whose artist has no id gets NULL ids; a song with several ``songs`` rows gives
     several fact rows with the same (session_id, songplay_id).
     """
     plays = play_events(events)
-    pairs = plays.select(F.col("song").alias("m_song"), F.col("artist").alias("m_artist")).distinct()
+    pairs = (played_songs(events) if played is None else played).select(
+        F.col("song").alias("m_song"), F.col("artist").alias("m_artist")
+    )
     ids = artists.select("name", "artist_id")
     keyed = pairs.join(ids, pairs["m_artist"] == ids["name"], "left")
     song_ids = songs.select(
@@ -238,7 +252,7 @@ def songplays_fact(events: DataFrame, artists: DataFrame, songs: DataFrame) -> D
         "left",
     ).select("m_song", "m_artist", "artist_id", "song_id")
     joined = plays.join(
-        mapping,
+        mapping.hint("shuffle_hash"),
         plays["song"].eqNullSafe(mapping["m_song"]) & plays["artist"].eqNullSafe(mapping["m_artist"]),
         "left",
     )
@@ -277,15 +291,16 @@ def build_star(
     events: DataFrame, catalog: DataFrame, versions: str = "all", ties: str = "all"
 ) -> Star:
     """All five star tables from a staged log and catalog. Ids are fixed once (checkpointed)
-    and shared by the dimensions and the fact."""
-    artists = artists_dim(events, catalog)
-    songs = songs_dim(events, catalog, artists, versions)
+    and shared by the dimensions and the fact, and so are the names of the played songs."""
+    played = played_songs(events).checkpoint()
+    artists = artists_dim(events, catalog, played)
+    songs = songs_dim(events, catalog, artists, versions, played)
     return Star(
         artists=artists,
         songs=songs,
         time=time_dim(events),
         users=users_dim(events, ties),
-        songplays=songplays_fact(events, artists, songs),
+        songplays=songplays_fact(events, artists, songs, played),
     )
 
 

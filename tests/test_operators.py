@@ -85,6 +85,19 @@ def test_latest_rows(spark, rows):
     assert one == sorted(want_one)
 
 
+def test_latest_ties_reads_the_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [("a", 1), ("a", 2), ("a", 2), ("b", 1), (None, 3), ("b", None)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows).map(counted), "k string, t int")
+    assert sorted(tuple(r) for r in latest_ties(df, ["k"], "t").collect()) == [("a", 2), ("a", 2), ("b", 1)]
+    assert read.value == len(rows)
+
+
 def test_page_rank_does_not_compute_its_edges_again_for_the_nodes(spark):
     read = spark.sparkContext.accumulator(0)
 
