@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+#: Tasks that read whole files, for each core.
+READERS_PER_CORE = 16
+
+
 def _whole_files(spark: SparkSession, folder: str, glob: str | None) -> DataFrame:
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
@@ -62,8 +66,15 @@ def read_log_lines(spark: SparkSession, folder: str, glob: str | None = "*.json"
 
 
 def read_song_files(spark: SparkSession, folder: str, glob: str | None = "*.json") -> DataFrame:
-    """One row per catalog file below ``folder``: path and the whole text as ``body``."""
-    return _whole_files(spark, folder, glob).select("path", F.col("value").alias("body"))
+    """One row per catalog file below ``folder``: path and the whole text as ``body``.
+
+    Spark plans a task for every few small files, which costs more than reading them. So a bounded
+    number of tasks reads all files, and the texts are dealt out anew by their real size.
+    """
+    readers = READERS_PER_CORE * spark.sparkContext.defaultParallelism
+    # Spark drops a coalesce that a repartition follows directly; the renaming keeps them apart.
+    files = _whole_files(spark, folder, glob).coalesce(readers).select("path", F.col("value").alias("body"))
+    return files.repartition("path")
 
 
 def below_prefix(files: DataFrame, prefix: str, path_col: str = "path") -> DataFrame:

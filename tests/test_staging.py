@@ -282,3 +282,12 @@ def test_packed_catalog_stages_the_same_rows(spark, source, scratch):
     packed = pack_song_files(Warehouse(spark, scratch), files, 4096)
     rows = [sorted(map(repr, staging.parse_song_files(f).drop("pack").collect())) for f in (files, packed)]
     assert rows[0] == rows[1]
+
+
+def test_small_files_are_read_by_a_bounded_number_of_tasks(spark, tmp_path, capsys):
+    for i in range(5):
+        (tmp_path / f"{i}.json").write_text(f'{{"song_id": "S{i}"}}')
+    files = read_song_files(spark, str(tmp_path))
+    assert sorted(r.body for r in files.collect()) == [f'{{"song_id": "S{i}"}}' for i in range(5)]
+    files.explain()
+    assert "Coalesce " in capsys.readouterr().out
