@@ -46,10 +46,13 @@ def erase_listeners(wh: Warehouse, lines: DataFrame) -> DataFrame:
     before = {spec.name: rows.count() for spec, rows in zip(specs, wh.read_together(specs).values())}
     before[LOG_FILES] = lines.count()
     own = ["path", "line_no", "line"]
-    good = parse_records(lines.where(~is_blank("line")), "line", STAGING_EVENTS, keep=own).where("reason is null")
-    parsed = wh.read_folder(wh.write_aside("log_parsed", good.select(*own, "userId", "page")))
-    gone = cancelled_listeners(parsed).checkpoint()
-    kept = parsed.join(gone, "userId", "left_anti").select(*own).union(lines.where(is_blank("line")).select(*own))
+    # Written before it is filtered, as a filter above the parse would make Spark parse each line twice.
+    parsed = parse_records(lines.where(~is_blank("line")), "line", STAGING_EVENTS, keep=own)
+    written = wh.read_folder(wh.write_aside("log_parsed", parsed.select(*own, "userId", "page", "reason")))
+    good = written.where("reason is null")
+    # Read back from files, whose size Spark knows: a short list goes to every task, and no table is shuffled.
+    gone = wh.read_folder(wh.write_aside("log_parsed", cancelled_listeners(good)))
+    kept = good.join(gone, "userId", "left_anti").select(*own).union(lines.where(is_blank("line")).select(*own))
     quarantined = wh.read_table(QUARANTINE).limit(0) if wh.exists(QUARANTINE) else None
     users = gone.withColumnRenamed("userId", "user_id")
     wh.change_together(

@@ -114,3 +114,20 @@ def test_erasure_of_made_up_lines(spark, scratch):
     staged = Counter(map(tuple, wh.read(STAGING_EVENTS).collect()))
     assert staged == Counter(map(tuple, stage_log(Warehouse(spark, f"{scratch}/again"), left).collect()))
     assert all(r.rows_before == r.rows_after for r in erasure.erase_listeners(wh, left).collect())
+
+
+def test_erasure_parses_each_line_once(spark, scratch, capsys):
+    class Watched(Warehouse):
+        def write_aside(self, name, df, partition_by=None):
+            df.explain()
+            return super().write_aside(name, df, partition_by)
+
+    # Made up for this test: one listener, who cancels.
+    line = json.dumps({"userId": 1, "page": "Cancellation Confirmation"})
+    lines = spark.createDataFrame([("f", 1, line)], "path string, line_no int, line string")
+    wh = Watched(spark, scratch)
+    capsys.readouterr()
+    assert {tuple(r) for r in erasure.erase_listeners(wh, lines).collect()} >= {("log_files", 1, 0)}
+    plans = capsys.readouterr().out
+    # The parser appends this text to a line.
+    assert plans.count('end-of-record\\u0001"]') == 1
