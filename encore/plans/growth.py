append_star_batch: scan a batch of the log twice instead of four times

Symptom: appending a batch of plays scanned the log again for each table it fills.
Evidence: new artists, new songs and the lookup of the plays' ids each derived the played names from the log, and the plays were one more scan; at sf0.1 the query read 3,464,982 rows.
Fix: the distinct (song, artist) names of a batch are stored once and serve all three; only the plays themselves scan the log again.
Effect: at 1 GB of input CPU 1023 -> 798 s, shuffle 5.73 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.14 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3290 -> 3067 s, shuffle 37.09 -> 35.43 GB, spill 0.00 -> 0.00 GB, read 19.94 -> 13.94 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 844 -> 822 s, shuffle 5.72 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -16,6 +16,7 @@ from encore.plans.star import (
     artist_order,
     artist_rows,
     log_and_catalog,
+    played_songs,
     song_order,
     song_rows,
     songplays_fact,
@@ -49,13 +50,15 @@ def append_plays(wh: Warehouse, events: DataFrame, catalog: DataFrame, batch_id:
     def next_id(table: DataFrame, column: str) -> int:
         return (table.agg(F.max(column)).first()[0] or 0) + 1
 
+    # Artists, songs and plays all look up these names; stored once, they don't scan the log for them again.
+    played = played_songs(events).checkpoint()
     artists = wh.read(ARTISTS)
-    new = _unseen(artist_rows(events, catalog), artists, ["name"])
+    new = _unseen(artist_rows(events, catalog, played), artists, ["name"])
     append(ARTISTS, dense_keys(new, artist_order(), "artist_id", next_id(artists, "artist_id")))
     artists, songs = wh.read(ARTISTS), wh.read(SONGS)
-    new = _unseen(song_rows(events, catalog, artists), songs, ["title", "artist_id"])
+    new = _unseen(song_rows(events, catalog, artists, played=played), songs, ["title", "artist_id"])
     append(SONGS, dense_keys(new, song_order(), "song_id", next_id(songs, "song_id")))
-    append(SONGPLAYS, songplays_fact(events, artists, wh.read(SONGS)))
+    append(SONGPLAYS, songplays_fact(events, artists, wh.read(SONGS), played))
 
 
 def run_append_star_batch(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,3 +45,15 @@ def catalog_df(spark):
                  artist_longitude=lon, num_songs=1)
         rows.append(tuple(d[c] for c in STAGING_SONGS.columns))
     return spark.createDataFrame(rows, STAGING_SONGS.schema)
+
+
+def counted(rows):
+    """``rows``, and an accumulator of how many of them have been read, all readings together."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads

@@ -14,6 +14,7 @@ from encore.tables import ARTISTS, SONGPLAYS, SONGS
 from encore.warehouse import Warehouse
 from tests.compare import assert_same
 from tests.conftest import data_dir
+from tests.fixtures import catalog_df, counted, events_df
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -157,6 +158,21 @@ def test_a_batch_grows_the_star_without_renumbering(spark, source, scratch):
     assert sorted(ids) == list(range(1, len(ids) + 1))
 
 
+def test_a_batch_is_read_for_its_names_and_for_its_plays(spark, scratch):
+    plays = events_df(spark)
+    nameless = plays.where("ts = 1541289600100").withColumns({"song": F.lit(None), "artist": F.lit(None)})
+    events, reads = counted(plays.union(nameless).union(nameless))
+    wh = Warehouse(spark, scratch)
+    growth.append_plays(wh, events, catalog_df(spark), "first")
+    assert reads.value == 2 * 10
+    # The song by Alpha is in the catalog twice; a play without names has no ids, and its copy stays.
+    ids = Counter((r.session_id, r.songplay_id, r.artist_id, r.song_id is None) for r in wh.read(SONGPLAYS).collect())
+    assert ids == {
+        (10, 0, 4, False): 2, (10, 0, None, True): 2, (20, 0, 3, False): 1, (11, 0, 2, False): 1,
+        (21, 0, 3, False): 1, (21, 1, 3, False): 1,
+    }
+
+
 def test_listening_summary_holds_every_play_once(spark, capsys):
     play = ("Logged In", 1.5, 1_000, 7, 1, 0, "a song", "an artist", "free")
     schema = ("auth string, length double, ts long, userId int, sessionId int, itemInSession int, song string, "
