@@ -58,7 +58,9 @@ def read_log_lines(spark: SparkSession, folder: str, glob: str | None = "*.json"
         "_first",
         (F.sum("_lines").over(earlier) - F.col("_lines")).alias("_before"),
     )
-    return lines.join(offsets, ["path", "_split"]).select(
+    # Sent to every task, ``offsets`` has a row for each split that Spark's driver lists anyway; otherwise
+    # the whole text would be shuffled to be numbered.
+    return lines.join(F.broadcast(offsets), ["path", "_split"]).select(
         "path",
         (F.col("_before") + F.col("_row") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),
         "line",

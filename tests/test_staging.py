@@ -238,6 +238,21 @@ def test_log_lines_numbered_across_splits(spark, scratch):
     assert got == sorted(want)
 
 
+def test_numbering_log_lines_leaves_their_text_in_place(spark, scratch, capsys):
+    # Made-up lines for the test: a blank one, and two that are equal.
+    with open(os.path.join(scratch, "2020-12-01-events-000.json"), "w") as f:
+        f.write('{"n": 1}\n\n{"n": 1}\n')
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a log that is too large to send around
+    try:
+        df = read_log_lines(spark, scratch)
+        df.explain()
+        assert sorted((r.line_no, r.line) for r in df.collect()) == [(1, '{"n": 1}'), (2, ""), (3, '{"n": 1}')]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_refresh_from_folders_reports_every_table(spark, scratch):
     """Made-up deliveries: two plays, one bad line, one song."""
     logs, songs = os.path.join(scratch, "log_data", "2020"), os.path.join(scratch, "song_data", "A", "B")
